@@ -27,10 +27,20 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = ".$|()[]{}^?*+\\"
+
+
 def _regex_literal(text: str) -> str:
-    """Quote ``text`` so that a Java regular expression matches it literally."""
+    """Quote ``text`` so that a Java regular expression matches it literally.
+
+    A single ordinary character, or a backslash-escaped metacharacter, keeps
+    Java's fast path for splitting on one character.
+    """
     if not text:
         raise ValueError("separator must not be empty")
+    if len(text) == 1:
+        return "\\" + text if text in _REGEX_META else text
     if "\\E" in text:
         return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
     return "\\Q" + text + "\\E"

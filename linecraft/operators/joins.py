@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType
 
 from linecraft.functions.lines import field, field_count, split_fields, strip_cr
 from linecraft.operators.aggregates import sorted_tab_terminated
-from linecraft.operators.records import first_blank_per_group, take_until_blank
+from linecraft.operators.records import evaluate_once, first_blank_per_group, take_until_blank
 from linecraft.session import checkpoint_root
 
 # Default upper bound, in bytes of raw column data, for a table to be broadcast.
@@ -44,17 +44,25 @@ def broadcast_limit(spark) -> int:
     return int(spark.conf.get(BROADCAST_MAX_BYTES_CONF, str(DEFAULT_BROADCAST_MAX_BYTES)))
 
 
-def measure(df: DataFrame) -> tuple[int, int]:
-    """``(rows, bytes)`` of ``df``: its row count and the UTF-8 size of its
-    string columns plus 8 bytes per other column and 16 per row."""
+def row_size(df: DataFrame) -> F.Column:
+    """Approximate bytes of one row: UTF-8 size of its string columns, 8 per
+    other column and 16 of overhead."""
     size = F.lit(16)
     for f in df.schema.fields:
         if isinstance(f.dataType, StringType):
             size = size + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
         else:
             size = size + F.lit(8)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
-    return int(row["n"]), int(row["b"] or 0)
+    return size
+
+
+def measure(df: DataFrame, *extra: F.Column):
+    """``(rows, bytes, extra_row)``: row count and approximate size of ``df``
+    (see :func:`row_size`), plus ``extra`` aggregates, in one job."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(row_size(df)).alias("_bytes"), *extra
+    ).first()
+    return int(row["_rows"]), int(row["_bytes"] or 0), row
 
 
 @dataclass
@@ -73,20 +81,23 @@ class Materialized:
         return F.broadcast(df) if self.broadcast else df
 
 
-def materialize(df: DataFrame, max_bytes: int | None = None) -> Materialized:
+def materialize(
+    df: DataFrame, max_bytes: int | None = None, *extra: F.Column
+) -> tuple[Materialized, object]:
     """Checkpoint ``df`` to the shared checkpoint folder and measure it.
 
     The checkpoint cuts lineage (a lost executor does not re-run the inputs)
     and lets every later use of the table read one consistent copy. The
     table is marked for broadcast only if its measured size is within
-    ``max_bytes`` (default :func:`broadcast_limit`).
+    ``max_bytes`` (default :func:`broadcast_limit`). ``extra`` aggregates
+    are computed in the same pass as the size and returned as a row.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     stored = df.checkpoint(eager=True)
-    rows, nbytes = measure(stored)
+    rows, nbytes, extra_row = measure(stored, *extra)
     limit = broadcast_limit(spark) if max_bytes is None else max_bytes
-    return Materialized(stored, rows, nbytes, nbytes <= limit)
+    return Materialized(stored, rows, nbytes, nbytes <= limit), extra_row
 
 
 @dataclass
@@ -120,14 +131,14 @@ def lookup_rows(
     shows one of them; malformed lines without any field group under NULL.
     """
     kept = take_until_blank(product_lines, group, order, line, cuts=cuts)
-    fields = split_fields(strip_cr(line))
     need = max(id_index, name_index) + 1
-    parsed = kept.select(
+    fields = evaluate_once(kept, (order, line), _f=split_fields(strip_cr(line)))
+    parsed = fields.select(
         F.col(order),
         F.col(line).alias("_line"),
-        field(fields, id_index).alias("pid"),
-        field(fields, name_index).alias("_name"),
-        (field_count(fields) < need).alias("_bad"),
+        field("_f", id_index).alias("pid"),
+        field("_f", name_index).alias("_name"),
+        (field_count("_f") < need).alias("_bad"),
     )
     return parsed.groupBy("pid").agg(
         F.max_by(
@@ -155,16 +166,21 @@ def load_lookup_table(
     fewer than two fields fails the load with :class:`MalformedInputError`.
     The lookup is checkpointed and measured once, then reused by every join.
     """
-    cuts = first_blank_per_group(product_lines, group, order, line)
-    cuts_side = materialize(cuts, max_bytes).join_side()
-    agg = materialize(
-        lookup_rows(product_lines, id_index, name_index, group, order, line, cuts=cuts_side),
+    cuts, _ = materialize(first_blank_per_group(product_lines, group, order, line), max_bytes)
+    rows = lookup_rows(
+        product_lines, id_index, name_index, group, order, line, cuts=cuts.join_side()
+    )
+    agg, check = materialize(
+        rows,
         max_bytes,
+        F.sum("bad").alias("bad"),
+        F.min("bad_line").alias("bad_line"),
     )
-    bad = agg.df.where(F.col("bad") > 0).select("bad_line").limit(5).collect()
-    if bad:
-        shown = ", ".join(repr(r["bad_line"]) for r in bad)
-        raise MalformedInputError(f"product lines with fewer than two fields: {shown}")
+    if check["bad"]:
+        raise MalformedInputError(
+            f"{check['bad']} product lines have fewer than two fields, "
+            f"for example {check['bad_line']!r}"
+        )
     table = Materialized(agg.df.select("pid", "name"), agg.rows, agg.bytes, agg.broadcast)
     return Lookup(table)
 

@@ -27,6 +27,20 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluate_once(df: DataFrame, keep: tuple[str, ...] | list[str], **columns: Column) -> DataFrame:
+    """Select ``keep`` plus derived ``columns``, each evaluated once per row.
+
+    The optimizer inlines a projected expression into every later filter
+    that uses it, so a field array tested by two filters and then projected
+    would be split three times per line. Producing the derived columns with a
+    one-row ``inline`` of a struct keeps them a single evaluation: filters
+    on them stay above the generator, while filters on ``keep`` columns
+    still reach the scan.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
 def with_fields(
     df: DataFrame, line: str = "line", sep: str = ",", out: str = "fields", clean: bool = True
 ) -> DataFrame:
@@ -210,9 +224,7 @@ def keyed_lines(
     with ``keep`` and ``line``.
     """
     clean = strip_cr(line)
-    base = df.select(*keep, clean.alias("line")).withColumn(
-        "_fields", split_fields(F.col("line"), sep)
-    )
+    base = evaluate_once(df, keep, line=clean, _fields=split_fields(clean, sep))
     long_enough = field_count("_fields") >= min_fields
     cols = [*keep, field("_fields", index).alias("pid"), "line"]
     if value_index is not None:

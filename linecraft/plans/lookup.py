@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.lines import field, field_count, is_blank, split_fields, strip_cr
 from linecraft.operators.aggregates import last_value_by_key, sorted_position
 from linecraft.operators.joins import Lookup, load_lookup_table, lookup_join, unmatched_keys
-from linecraft.operators.records import cut_off_lines, take_until_blank
+from linecraft.operators.records import cut_off_lines, evaluate_once, take_until_blank
 from linecraft.plans.orders import integer_quantities, keyed_orders
 from linecraft.plans.sql_fragments import (
     BLANK,
@@ -138,14 +138,11 @@ def latest_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     at least two fields.
     """
     lines = product_lines(spark, tables_dir, columns=("line_id", "line"))
-    fields = split_fields(strip_cr("line"))
-    parsed = lines.select(
-        "line_id",
-        field(fields, 0).alias("pid"),
-        field(fields, 1).alias("name"),
-        (field_count(fields) >= 2).alias("_ok"),
-    ).where("_ok")
-    return last_value_by_key(parsed, "pid", "name", "line_id")
+    parsed = evaluate_once(lines, ("line_id",), f=split_fields(strip_cr("line")))
+    named = parsed.where(field_count("f") >= 2).select(
+        "line_id", field("f", 0).alias("pid"), field("f", 1).alias("name")
+    )
+    return last_value_by_key(named, "pid", "name", "line_id")
 
 
 def export_lookup(lookup: Lookup, path: str, mode: str, only_lowercase_ids: bool = False) -> None:
@@ -189,9 +186,9 @@ def all_product_lines_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(pid, name)`` of every product line with at least two fields (no
     cut-off), for the full-outer grouped join."""
     lines = product_lines(spark, tables_dir, columns=("line",))
-    fields = split_fields(strip_cr("line"))
-    return lines.where(field_count(fields) >= 2).select(
-        field(fields, 0).alias("pid"), field(fields, 1).alias("name")
+    parsed = evaluate_once(lines, (), f=split_fields(strip_cr("line")))
+    return parsed.where(field_count("f") >= 2).select(
+        field("f", 0).alias("pid"), field("f", 1).alias("name")
     )
 
 
