@@ -65,7 +65,7 @@ def pick_by_key(
 def sorted_tab_terminated(values: Column | str) -> Column:
     """Aggregate: the group's non-NULL values sorted by bytes, each followed
     by a TAB, concatenated; the empty string for none. Duplicates are kept."""
-    return tab_terminated(F.array_sort(F.collect_list(_c(values))))
+    return tab_terminated(F.sort_array(F.collect_list(_c(values))))
 
 
 def concat_by_key(df: DataFrame, key: str, value: str, out: str = "joined") -> DataFrame:

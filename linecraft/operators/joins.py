@@ -164,12 +164,14 @@ def load_lookup_table(
     file) and ``line``. Each file is read up to, not including, its first
     blank line; later lines never count, even if malformed. A kept line with
     fewer than two fields fails the load with :class:`MalformedInputError`.
-    The lookup is checkpointed and measured once, then reused by every join.
+    The lookup is checkpointed and measured in one pass (which also finds
+    malformed lines), then reused by every join.
     """
-    cuts, _ = materialize(first_blank_per_group(product_lines, group, order, line), max_bytes)
-    rows = lookup_rows(
-        product_lines, id_index, name_index, group, order, line, cuts=cuts.join_side()
-    )
+    # One row per file with a blank line: Spark's size-based join selection
+    # (and adaptive execution, from the measured shuffle size) decides
+    # whether to broadcast it.
+    cuts = first_blank_per_group(product_lines, group, order, line)
+    rows = lookup_rows(product_lines, id_index, name_index, group, order, line, cuts=cuts)
     agg, check = materialize(
         rows,
         max_bytes,
