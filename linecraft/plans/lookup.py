@@ -18,7 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.functions.lines import field, field_count, is_blank, split_fields, strip_cr
+from linecraft.functions.lines import (
+    field,
+    field_count,
+    is_blank,
+    split_fields,
+    strip_cr,
+    tab_terminated,
+)
 from linecraft.operators.aggregates import last_value_by_key, sorted_position
 from linecraft.operators.joins import Lookup, load_lookup_table, lookup_join, unmatched_keys
 from linecraft.operators.records import cut_off_lines, evaluate_once, take_until_blank
@@ -145,6 +152,35 @@ def latest_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_value_by_key(named, "pid", "name", "line_id")
 
 
+def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(pid, n, name, overridden)``: ids the lookup load sees more than once.
+
+    Over the lines the lookup reads (each file up to its first blank line,
+    at least two fields), one row per id on more than one line: ``n`` such
+    lines, ``name`` the name the lookup keeps (the last line's), and
+    ``overridden`` the earlier names in line order, each followed by a TAB.
+    The load itself silently keeps the last name; this report shows what it
+    dropped.
+    """
+    kept = take_until_blank(product_lines(spark, tables_dir))
+    parsed = evaluate_once(kept, ("line_id",), f=split_fields(strip_cr("line")))
+    named = parsed.where(field_count("f") >= 2).select(
+        "line_id", field("f", 0).alias("pid"), field("f", 1).alias("name")
+    )
+    grouped = named.groupBy("pid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sort_array(F.collect_list(F.struct("line_id", "name"))).alias("_seen"),
+    )
+    return grouped.where(F.col("n") > 1).select(
+        "pid",
+        "n",
+        F.element_at("_seen", -1).getField("name").alias("name"),
+        tab_terminated(
+            F.transform(F.slice("_seen", 1, F.col("n") - 1), lambda s: s.getField("name"))
+        ).alias("overridden"),
+    )
+
+
 def export_lookup(lookup: Lookup, path: str, mode: str, only_lowercase_ids: bool = False) -> None:
     """Write the lookup as 'pid TAB name' lines (optionally only ids starting
     with a lowercase 'p')."""
@@ -244,6 +280,19 @@ SELECT f[1] AS pid, arg_max(f[2], line_id) AS name
 FROM ({PRODUCT_FIELDS}) WHERE len(f) >= 2 GROUP BY f[1]
 """
 
+DUPLICATE_PRODUCT_IDS_SQL = f"""
+SELECT f[1] AS pid, CAST(count(*) AS BIGINT) AS n, arg_max(f[2], p.line_id) AS name,
+       string_agg(CASE WHEN p.line_id < last_id THEN f[2] || chr(9) END, '' ORDER BY p.line_id)
+           AS overridden
+FROM (
+    SELECT p.*, max(p.line_id) OVER (PARTITION BY p.f[1]) AS last_id
+    FROM ({PRODUCT_FIELDS}) p LEFT JOIN ({FIRST_BLANK}) b USING (file_path)
+    WHERE (b.cut IS NULL OR p.line_id < b.cut) AND len(p.f) >= 2
+) p
+GROUP BY f[1]
+HAVING count(*) > 1
+"""
+
 LOOKUP_EXPORT_RERUN_SQL = f"""
 SELECT pid || chr(9) || name AS line FROM ({LOOKUP}) WHERE starts_with(pid, 'p')
 """
@@ -255,6 +304,7 @@ SELECT pid || chr(9) || name AS line FROM ({LOOKUP})
 __all__ = [
     "LabelledOrders",
     "all_product_lines_keyed",
+    "duplicate_product_ids",
     "keyed_orders",
     "label_orders",
     "labelled_orders",
