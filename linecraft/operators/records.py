@@ -207,6 +207,19 @@ def union_sources(
     return out
 
 
+def key_field(
+    df: DataFrame,
+    index: int,
+    line: str = "line",
+    sep: str = ",",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """``keep``, ``pid`` (field ``index``, NULL when the line is too short)
+    and ``line`` (one trailing CR removed) for every line, in one pass."""
+    clean = strip_cr(line)
+    return df.select(*keep, field(split_fields(clean, sep), index).alias("pid"), clean.alias("line"))
+
+
 def keyed_lines(
     df: DataFrame,
     index: int,

@@ -16,13 +16,18 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for. Adaptive execution re-plans joins and
 # aggregations from runtime sizes, coalesces small shuffle partitions and
 # splits skewed join partitions (a single product id can carry a large share
-# of all order lines).
+# of all order lines). Streaming state (one row per distinct word) lives in
+# RocksDB on local disk, not in executor memory.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linecraft.operators.joins import Lookup
-from linecraft.operators.records import keyed_lines
+from linecraft.operators.records import key_field
 
 PRODUCT_ID_FIELD = 2
 
@@ -29,28 +29,18 @@ PRODUCT_ID_FIELD = 2
 def label_batch(orders: DataFrame, lookup: Lookup) -> DataFrame:
     """``(line_id, pid, name, line, outcome)`` for a batch of order lines.
 
-    ``outcome`` is ``matched``, ``unmatched`` or ``short``; ``line`` has one
-    trailing CR removed.
+    ``outcome`` is ``matched``, ``unmatched`` or ``short`` (no field 2, so a
+    NULL key that matches nothing); ``line`` has one trailing CR removed.
+    One pass over the batch.
     """
-    keyed, short = keyed_lines(
-        orders, PRODUCT_ID_FIELD, PRODUCT_ID_FIELD + 1, keep=("line_id",)
-    )
-    joined = keyed.join(lookup.join_side("pid", "name"), "pid", "left").select(
-        "line_id",
-        "pid",
-        "name",
-        "line",
-        F.when(F.col("name").isNull(), "unmatched").otherwise("matched").alias("outcome"),
-    )
-    return joined.unionByName(
-        short.select(
-            "line_id",
-            F.lit(None).cast("string").alias("pid"),
-            F.lit(None).cast("string").alias("name"),
-            "line",
-            F.lit("short").alias("outcome"),
-        )
+    keyed = key_field(orders, PRODUCT_ID_FIELD, keep=("line_id",))
+    joined = keyed.join(lookup.join_side("pid", "name"), "pid", "left")
+    outcome = (
+        F.when(F.col("pid").isNull(), "short")
+        .when(F.col("name").isNull(), "unmatched")
+        .otherwise("matched")
     )
+    return joined.select("line_id", "pid", "name", "line", outcome.alias("outcome"))
 
 
 def _write_batch(output_dir: str):
