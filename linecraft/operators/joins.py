@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -44,7 +44,7 @@ def broadcast_limit(spark) -> int:
     return int(spark.conf.get(BROADCAST_MAX_BYTES_CONF, str(DEFAULT_BROADCAST_MAX_BYTES)))
 
 
-def row_size(df: DataFrame) -> F.Column:
+def row_size(df: DataFrame) -> Column:
     """Approximate bytes of one row: UTF-8 size of its string columns, 8 per
     other column and 16 of overhead."""
     size = F.lit(16)
@@ -56,7 +56,7 @@ def row_size(df: DataFrame) -> F.Column:
     return size
 
 
-def measure(df: DataFrame, *extra: F.Column):
+def measure(df: DataFrame, *extra: Column):
     """``(rows, bytes, extra_row)``: row count and approximate size of ``df``
     (see :func:`row_size`), plus ``extra`` aggregates, in one job."""
     row = df.agg(
@@ -82,7 +82,7 @@ class Materialized:
 
 
 def materialize(
-    df: DataFrame, max_bytes: int | None = None, *extra: F.Column
+    df: DataFrame, max_bytes: int | None = None, *extra: Column
 ) -> tuple[Materialized, object]:
     """Checkpoint ``df`` to the shared checkpoint folder and measure it.
 

@@ -1,7 +1,8 @@
 """Row-level operators on line DataFrames: fields, keys, sides, tokens, cut-offs.
 
-All of them are narrow (no shuffle) except :func:`take_until_blank`, which
-joins every line with a per-file table of cut-off positions.
+All of them are narrow (no shuffle) except :func:`take_until_blank` and
+:func:`cut_off_lines`, which join every line with a per-file table of
+cut-off positions (one row per file, so the join is usually broadcast).
 """
 
 from __future__ import annotations
@@ -23,10 +24,6 @@ from linecraft.functions.lines import (
 ORDERS_FILE_NAME = "orders.txt"
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def evaluate_once(df: DataFrame, keep: tuple[str, ...] | list[str], **columns: Column) -> DataFrame:
     """Select ``keep`` plus derived ``columns``, each evaluated once per row.
 
@@ -41,14 +38,6 @@ def evaluate_once(df: DataFrame, keep: tuple[str, ...] | list[str], **columns: C
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def with_fields(
-    df: DataFrame, line: str = "line", sep: str = ",", out: str = "fields", clean: bool = True
-) -> DataFrame:
-    """Add ``out``: the field array of ``line`` (one trailing CR removed if ``clean``)."""
-    src = strip_cr(line) if clean else F.col(line)
-    return df.withColumn(out, split_fields(src, sep))
-
-
 def extract_field(
     df: DataFrame,
     index: int,
