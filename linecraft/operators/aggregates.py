@@ -87,14 +87,17 @@ def sorted_position(
     inside its partition plus the row count of all earlier partitions. Only
     the per-partition counts (one row per partition) are combined in one place.
     The partitioned rows are checkpointed so both passes see the same split.
-    Ties, if any, get distinct consecutive positions.
+    Ties get distinct consecutive positions; a hash of the whole row is the
+    secondary range key, so a key shared by many rows is spread over several
+    partitions instead of filling one.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     local = (
-        df.repartitionByRange(n, F.col(key).asc())
-        .sortWithinPartitions(F.col(key).asc())
+        df.repartitionByRange(n, F.col(key).asc(), tiebreak)
+        .sortWithinPartitions(F.col(key).asc(), tiebreak)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
