@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linecraft.functions.lines import tab_terminated
 from linecraft.operators.records import tokenize
-from linecraft.session import checkpoint_root
+from linecraft.session import write_intermediate
 
 
 def _c(c: Column | str) -> Column:
@@ -86,21 +86,21 @@ def sorted_position(
     by ``key`` and sorted within partitions; each row's position is its index
     inside its partition plus the row count of all earlier partitions. Only
     the per-partition counts (one row per partition) are combined in one place.
-    The partitioned rows are checkpointed so both passes see the same split.
+    The partitioned rows are written as an intermediate table, with their
+    partition and row numbers, so both passes see the same split.
     Ties get distinct consecutive positions; a hash of the whole row is the
     secondary range key, so a key shared by many rows is spread over several
     partitions instead of filling one.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
-    local = (
+    local = write_intermediate(
         df.repartitionByRange(n, F.col(key).asc(), tiebreak)
         .sortWithinPartitions(F.col(key).asc(), tiebreak)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "positions",
     )
     counts = local.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")

@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 from linecraft.functions.lines import field, field_count, split_fields, strip_cr
 from linecraft.operators.aggregates import sorted_tab_terminated
 from linecraft.operators.records import evaluate_once, first_blank_per_group, take_until_blank
-from linecraft.session import checkpoint_root
+from linecraft.session import write_intermediate
 
 # Default upper bound, in bytes of raw column data, for a table to be broadcast.
 DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -67,7 +67,7 @@ def measure(df: DataFrame, *extra: Column):
 
 @dataclass
 class Materialized:
-    """A checkpointed table with its measured size and join hint decision."""
+    """A written intermediate table with its measured size and join hint decision."""
 
     df: DataFrame
     rows: int
@@ -75,26 +75,26 @@ class Materialized:
     broadcast: bool
 
     def join_side(self, *columns: str) -> DataFrame:
-        """The table (only ``columns`` if given), hinted for broadcast when it
-        is within the limit."""
+        """The table (only ``columns`` if given), hinted for a broadcast join
+        when it is within the limit and for a shuffle (sort-merge) join
+        otherwise, so the measured size decides rather than file sizes."""
         df = self.df.select(*columns) if columns else self.df
-        return F.broadcast(df) if self.broadcast else df
+        return F.broadcast(df) if self.broadcast else df.hint("merge")
 
 
 def materialize(
     df: DataFrame, max_bytes: int | None = None, *extra: Column
 ) -> tuple[Materialized, object]:
-    """Checkpoint ``df`` to the shared checkpoint folder and measure it.
+    """Write ``df`` as a table under the shared checkpoint folder and measure it.
 
-    The checkpoint cuts lineage (a lost executor does not re-run the inputs)
-    and lets every later use of the table read one consistent copy. The
-    table is marked for broadcast only if its measured size is within
-    ``max_bytes`` (default :func:`broadcast_limit`). ``extra`` aggregates
-    are computed in the same pass as the size and returned as a row.
+    The written table cuts lineage (a lost executor does not re-run the
+    inputs) and lets every later use read one consistent copy. The table is
+    marked for broadcast only if its measured size is within ``max_bytes``
+    (default :func:`broadcast_limit`). ``extra`` aggregates are computed in
+    the same pass as the size and returned as a row.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    stored = df.checkpoint(eager=True)
+    stored = write_intermediate(df, "table")
     rows, nbytes, extra_row = measure(stored, *extra)
     limit = broadcast_limit(spark) if max_bytes is None else max_bytes
     return Materialized(stored, rows, nbytes, nbytes <= limit), extra_row
@@ -164,8 +164,8 @@ def load_lookup_table(
     file) and ``line``. Each file is read up to, not including, its first
     blank line; later lines never count, even if malformed. A kept line with
     fewer than two fields fails the load with :class:`MalformedInputError`.
-    The lookup is checkpointed and measured in one pass (which also finds
-    malformed lines), then reused by every join.
+    The lookup is written as an intermediate table and measured in one pass
+    (which also finds malformed lines), then reused by every join.
     """
     # One row per file with a blank line: Spark's size-based join selection
     # (and adaptive execution, from the measured shuffle size) decides

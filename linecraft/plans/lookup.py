@@ -4,7 +4,8 @@ Product line layout: ``product_id,name,price[,category]``. The lookup reads
 each product file up to its first blank line (a file's footer follows one);
 for an id that appears twice, the later line wins.
 
-The lookup is checkpointed once and measured; it is broadcast to the order
+The lookup is written once as an intermediate table under the checkpoint
+folder and measured; it is broadcast to the order
 scan only when its measured size is within the broadcast limit, so orders
 are never shuffled for the join in the usual case. Above the limit the join
 falls back to a shuffle join, where adaptive execution splits the partitions
@@ -44,7 +45,7 @@ from linecraft.sources.tables import product_lines
 
 
 def product_lookup_table(spark: SparkSession, tables_dir: str) -> Lookup:
-    """Load, validate, checkpoint and measure the product lookup."""
+    """Load, validate, write and measure the product lookup."""
     return load_lookup_table(product_lines(spark, tables_dir))
 
 

@@ -1,7 +1,8 @@
 """Labelling order lines with product names as they arrive.
 
 Order lines land as files in a folder. The product lookup is loaded once
-(each product file up to its first blank line), checkpointed, measured and,
+(each product file up to its first blank line), written as an intermediate
+table, measured and,
 when small enough, broadcast to every micro-batch (a stream-static join; the
 stream is never shuffled for it).
 
