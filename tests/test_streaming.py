@@ -12,7 +12,11 @@ from linecraft.streaming.lookup_join import (
     streamed_matched_orders,
     streamed_quarantine,
 )
-from linecraft.streaming.word_count import running_word_counts, start_word_count_stream
+from linecraft.streaming.word_count import (
+    running_word_counts,
+    snapshot_word_counts,
+    start_word_count_stream,
+)
 from tests import brute
 
 TEXT_FILES = {
@@ -58,6 +62,8 @@ def test_word_count_stream_survives_replay_and_restart(spark, tmp_path):
     expected = Counter(t for lines in TEXT_FILES.values() for line in lines for t in brute.tokens(line))
     got = dict(tuple(r) for r in running_word_counts(spark, str(out)).collect())
     assert got == dict(expected)
+    snapshot = snapshot_word_counts(spark, str(out), str(tmp_path / "snapshot"))
+    assert dict(tuple(r) for r in snapshot.select("word", "n").collect()) == dict(expected)
 
 
 def test_lookup_join_stream_survives_replay_and_restart(spark, tmp_path):
