@@ -36,6 +36,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     rj = jobs.add_parser("reduce-join", help="group orders and products by id; replaces the output")
     rj.add_argument("input")
     rj.add_argument("output")
+    rj.add_argument("--recursive", action="store_true", help="also read files in subfolders")
     return parser.parse_args(argv)
 
 
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "map-join":
             map_join_files(spark, args.orders, args.products, args.output)
         else:
-            reduce_join_folder(spark, args.input, args.output)
+            reduce_join_folder(spark, args.input, args.output, recursive=args.recursive)
     except (MalformedInputError, UnmatchedKeyError) as exc:
         print(f"linecraft {args.job}: {exc}", file=sys.stderr)
         return 1
