@@ -26,7 +26,6 @@ from linecraft.functions.lines import (
     is_blank,
     split_fields,
     strip_cr,
-    tab_terminated,
 )
 from linecraft.operators.aggregates import last_value_by_key, sorted_position
 from linecraft.operators.joins import Lookup, load_lookup_table, lookup_join, unmatched_keys
@@ -155,14 +154,14 @@ def latest_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(pid, n, name, overridden)``: ids the lookup load sees more than once.
+    """``(pid, n, name, first_name)``: ids the lookup load sees more than once.
 
     Over the lines the lookup reads (each file up to its first blank line,
     at least two fields), one row per id on more than one line: ``n`` such
-    lines, ``name`` the name the lookup keeps (the last line's), and
-    ``overridden`` the earlier names in line order, each followed by a TAB.
-    The load itself silently keeps the last name; this report shows what it
-    dropped.
+    lines, ``name`` the name the lookup keeps (from the last line) and
+    ``first_name`` the name of the first line, which the load silently
+    replaced. Every value is a bounded aggregate with a partial step, so an
+    id repeated on a large share of the lines is not collected in one task.
     """
     kept = take_until_blank(product_lines(spark, tables_dir))
     parsed = evaluate_once(kept, ("line_id",), f=split_fields(strip_cr("line")))
@@ -171,16 +170,10 @@ def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     grouped = named.groupBy("pid").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list(F.struct("line_id", "name"))).alias("_seen"),
-    )
-    return grouped.where(F.col("n") > 1).select(
-        "pid",
-        "n",
-        F.element_at("_seen", -1).getField("name").alias("name"),
-        tab_terminated(
-            F.transform(F.slice("_seen", 1, F.col("n") - 1), lambda s: s.getField("name"))
-        ).alias("overridden"),
+        F.max_by("name", "line_id").alias("name"),
+        F.min_by("name", "line_id").alias("first_name"),
     )
+    return grouped.where(F.col("n") > 1)
 
 
 def export_lookup(lookup: Lookup, path: str, mode: str, only_lowercase_ids: bool = False) -> None:
@@ -281,14 +274,10 @@ FROM ({PRODUCT_FIELDS}) WHERE len(f) >= 2 GROUP BY f[1]
 """
 
 DUPLICATE_PRODUCT_IDS_SQL = f"""
-SELECT f[1] AS pid, CAST(count(*) AS BIGINT) AS n, arg_max(f[2], p.line_id) AS name,
-       string_agg(CASE WHEN p.line_id < last_id THEN f[2] || chr(9) END, '' ORDER BY p.line_id)
-           AS overridden
-FROM (
-    SELECT p.*, max(p.line_id) OVER (PARTITION BY p.f[1]) AS last_id
-    FROM ({PRODUCT_FIELDS}) p LEFT JOIN ({FIRST_BLANK}) b USING (file_path)
-    WHERE (b.cut IS NULL OR p.line_id < b.cut) AND len(p.f) >= 2
-) p
+SELECT f[1] AS pid, CAST(count(*) AS BIGINT) AS n,
+       arg_max(f[2], p.line_id) AS name, arg_min(f[2], p.line_id) AS first_name
+FROM ({PRODUCT_FIELDS}) p LEFT JOIN ({FIRST_BLANK}) b USING (file_path)
+WHERE (b.cut IS NULL OR p.line_id < b.cut) AND len(p.f) >= 2
 GROUP BY f[1]
 HAVING count(*) > 1
 """
