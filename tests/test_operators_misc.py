@@ -1,4 +1,4 @@
-"""Smaller operator contracts: strict field extraction, positions with ties,
+"""Smaller operator behaviours: strict field extraction, positions with ties,
 lookup-miss modes, batch labelling, shared-folder helpers and unions."""
 
 from __future__ import annotations
