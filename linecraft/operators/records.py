@@ -227,7 +227,8 @@ def keyed_lines(
     """
     clean = strip_cr(line)
     base = evaluate_once(df, keep, line=clean, _fields=split_fields(clean, sep))
-    long_enough = field_count("_fields") >= min_fields
+    # A NULL line has no fields and counts as short.
+    long_enough = F.coalesce(field_count("_fields") >= min_fields, F.lit(False))
     cols = [*keep, field("_fields", index).alias("pid"), "line"]
     if value_index is not None:
         cols.append(field("_fields", value_index).alias("value"))

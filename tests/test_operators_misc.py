@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from linecraft.operators.aggregates import sorted_position
 from linecraft.operators.joins import load_lookup_table, lookup_join, materialize
-from linecraft.operators.records import evaluate_once, extract_field, key_field, union_sources
+from linecraft.operators.records import (
+    evaluate_once,
+    extract_field,
+    key_field,
+    keyed_lines,
+    tokenize,
+    union_sources,
+)
 from linecraft.session import checkpoint_root, scratch_path
 from linecraft.streaming.lookup_join import label_batch
 
@@ -107,3 +114,11 @@ def test_sorted_position_spreads_a_heavily_shared_key(spark):
     assert keys == sorted(keys, key=lambda s: s.encode("utf-8"))
     per_part = ranked.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
     assert len(per_part) > 1
+
+
+def test_null_lines_are_short_and_give_no_tokens(spark):
+    df = spark.createDataFrame([(0, None), (1, "1,2,p1")], "line_id long, line string")
+    keyed, short = keyed_lines(df, 2, 3, keep=("line_id",))
+    assert [r["line_id"] for r in keyed.collect()] == [1]
+    assert [r["line_id"] for r in short.collect()] == [0]
+    assert tokenize(df).where("line_id = 0").count() == 0
