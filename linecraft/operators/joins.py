@@ -15,9 +15,10 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -84,20 +85,29 @@ class Materialized:
 
 def materialize(
     df: DataFrame, max_bytes: int | None = None, *extra: Column
-) -> tuple[Materialized, object]:
+) -> tuple[Materialized, dict]:
     """Write ``df`` as a table under the shared checkpoint folder and measure it.
 
     The written table cuts lineage (a lost executor does not re-run the
-    inputs) and lets every later use read one consistent copy. The table is
-    marked for broadcast only if its measured size is within ``max_bytes``
-    (default :func:`broadcast_limit`). ``extra`` aggregates are computed in
-    the same pass as the size and returned as a row.
+    inputs) and lets every later use read one consistent copy. Its row count
+    and size (see :func:`row_size`) and the ``extra`` aggregates are observed
+    while the table is written, in the same job, and returned as a dict. The
+    table is marked for broadcast only if its measured size is within
+    ``max_bytes`` (default :func:`broadcast_limit`).
     """
     spark = df.sparkSession
-    stored = write_intermediate(df, "table")
-    rows, nbytes, extra_row = measure(stored, *extra)
+    observation = Observation(f"linecraft-{uuid.uuid4().hex}")
+    observed = df.observe(
+        observation,
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(row_size(df)).alias("_bytes"),
+        *extra,
+    )
+    stored = write_intermediate(observed, "table")
+    metrics = observation.get
+    rows, nbytes = int(metrics["_rows"]), int(metrics["_bytes"] or 0)
     limit = broadcast_limit(spark) if max_bytes is None else max_bytes
-    return Materialized(stored, rows, nbytes, nbytes <= limit), extra_row
+    return Materialized(stored, rows, nbytes, nbytes <= limit), metrics
 
 
 @dataclass
