@@ -110,3 +110,21 @@ def test_lookup_join_stream_survives_replay_and_restart(spark, tmp_path):
         (22, "", "short"),
         (30, "3,x,P1,1", "unmatched"),
     ]
+
+
+def test_word_count_stream_keeps_running_as_files_land(spark, tmp_path):
+    landing, out, ckpt = tmp_path / "landing", tmp_path / "out", tmp_path / "ckpt"
+    land(landing, "a.txt", TEXT_FILES["a.txt"], 3_000)
+    query = start_word_count_stream(
+        spark, str(landing), str(out), str(ckpt), available_now=False, processing_time="200 milliseconds"
+    )
+    try:
+        query.processAllAvailable()
+        first = dict(tuple(r) for r in running_word_counts(spark, str(out)).collect())
+        land(landing, "b.txt", TEXT_FILES["b.txt"], 3_001)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert first == dict(Counter(t for line in TEXT_FILES["a.txt"] for t in brute.tokens(line)))
+    expected = Counter(t for name in ("a.txt", "b.txt") for line in TEXT_FILES[name] for t in brute.tokens(line))
+    assert dict(tuple(r) for r in running_word_counts(spark, str(out)).collect()) == dict(expected)
