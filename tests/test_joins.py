@@ -23,6 +23,7 @@ from linecraft.plans.jobs import (
     reduce_join_folder,
 )
 
+# Product and order lines made up for the test.
 PRODUCTS = ["p1,apple,10", "p2,pear,20", "p10,plum,30", "p3,apple,40"]
 ORDERS = [
     "1001,20190801,p1,2",

@@ -19,6 +19,7 @@ from linecraft.streaming.word_count import (
 )
 from tests import brute
 
+# Text lines made up for the test.
 TEXT_FILES = {
     "a.txt": ["hello world", "hello  spark", ""],
     "b.txt": ["   ", "world  ", "a\tb a"],
