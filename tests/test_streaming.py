@@ -129,3 +129,33 @@ def test_word_count_stream_keeps_running_as_files_land(spark, tmp_path):
     assert first == dict(Counter(t for line in TEXT_FILES["a.txt"] for t in brute.tokens(line)))
     expected = Counter(t for name in ("a.txt", "b.txt") for line in TEXT_FILES[name] for t in brute.tokens(line))
     assert dict(tuple(r) for r in running_word_counts(spark, str(out)).collect()) == dict(expected)
+
+
+def test_lookup_join_stream_with_a_lookup_above_the_broadcast_limit(spark, tmp_path):
+    from tests.test_skew import session_conf
+
+    # Product and order lines made up for the test.
+    products = spark.createDataFrame(
+        [(0, "f", "p1,apple"), (1, "f", "p2,pear")], "line_id long, file_path string, line string"
+    )
+    no_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_conf(spark, no_broadcast):
+        lookup = load_lookup_table(products, max_bytes=0)
+        assert not lookup.table.broadcast
+        landing = tmp_path / "landing"
+        spark.createDataFrame(
+            [(1, "1,x,p1,1"), (2, "2,x,p9,1"), (3, "short")], "line_id long, line string"
+        ).coalesce(1).write.parquet(str(landing))
+        out, ckpt = tmp_path / "out", tmp_path / "ckpt"
+        finish(start_lookup_join_stream(spark, str(landing), "line_id long, line string", lookup,
+                                        str(out), str(ckpt)))
+    assert sorted(tuple(r) for r in streamed_matched_orders(spark, str(out)).collect()) == [
+        (1, "p1", "apple", "1,x,p1,1")
+    ]
+    assert sorted(tuple(r) for r in streamed_quarantine(spark, str(out)).collect()) == [
+        (2, "2,x,p9,1", "unmatched"),
+        (3, "short", "short"),
+    ]
