@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linecraft.operators.joins import load_lookup_table, lookup_join
 from linecraft.operators.records import keyed_lines
+from tests.helpers import session_conf
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,21 +23,6 @@ SKEW_CONF = {
 }
 
 
-@contextlib.contextmanager
-def session_conf(spark, values):
-    before = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def test_hot_product_id_is_split_in_the_shuffle_join(spark):
     n = 200_000
     ids = F.when(F.col("id") % 3 == 0, F.lit("p10")).otherwise(

@@ -18,6 +18,7 @@ from linecraft.streaming.word_count import (
     start_word_count_stream,
 )
 from tests import brute
+from tests.helpers import session_conf
 
 # Text lines made up for the test.
 TEXT_FILES = {
@@ -132,8 +133,6 @@ def test_word_count_stream_keeps_running_as_files_land(spark, tmp_path):
 
 
 def test_lookup_join_stream_with_a_lookup_above_the_broadcast_limit(spark, tmp_path):
-    from tests.test_skew import session_conf
-
     # Product and order lines made up for the test.
     products = spark.createDataFrame(
         [(0, "f", "p1,apple"), (1, "f", "p2,pear")], "line_id long, file_path string, line string"
