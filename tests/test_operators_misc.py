@@ -122,3 +122,12 @@ def test_null_lines_are_short_and_give_no_tokens(spark):
     assert [r["line_id"] for r in keyed.collect()] == [1]
     assert [r["line_id"] for r in short.collect()] == [0]
     assert tokenize(df).where("line_id = 0").count() == 0
+
+
+def test_materialize_handles_an_empty_table(spark):
+    empty = spark.createDataFrame([], "pid string, name string")
+    table, _ = materialize(empty)
+    assert (table.rows, table.bytes, table.broadcast) == (0, 0, True)
+    assert table.df.count() == 0 and table.df.columns == ["pid", "name"]
+    products = spark.createDataFrame([], "line_id long, file_path string, line string")
+    assert load_lookup_table(products).df.count() == 0
