@@ -198,7 +198,12 @@ def load_lookup_table(
 
 
 def lookup_join(
-    orders: DataFrame, lookup: Lookup | DataFrame, on_missing: str = "keep", key: str = "pid"
+    orders: DataFrame,
+    lookup: Lookup | DataFrame,
+    on_missing: str = "keep",
+    key: str = "pid",
+    salt_buckets: int | None = None,
+    hot_share: float = 0.01,
 ) -> DataFrame:
     """Label each order row with its product ``name`` by exact ``key`` match.
 
@@ -206,6 +211,11 @@ def lookup_join(
     join), ``"drop"`` drops them (inner join), ``"fail"`` raises
     :class:`UnmatchedKeyError` naming some unmatched ids before returning. The
     lookup has unique keys, so each order row gives at most one row.
+
+    With ``salt_buckets`` and a lookup that is not broadcast, ids carrying at
+    least ``hot_share`` of the order rows are spread over that many buckets
+    (see :func:`salted_join`), for clusters where adaptive skew handling is
+    off; the result is the same.
     """
     if isinstance(lookup, Lookup):
         side = lookup.join_side(key, "name")
@@ -225,9 +235,73 @@ def lookup_join(
         how = "inner"
     else:
         raise ValueError(f"on_missing must be keep, drop or fail, not {on_missing!r}")
+    broadcast = isinstance(lookup, Lookup) and lookup.table.broadcast
+    if salt_buckets and salt_buckets > 1 and not broadcast:
+        plain = lookup.df.select(key, "name") if isinstance(lookup, Lookup) else side
+        hot = hot_keys(orders, key, hot_share)
+        return salted_join(orders, plain, key, how, hot, salt_buckets)
     return orders.join(side, on=key, how=how)
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """``(key)``: non-NULL keys on at least ``min_share`` of ``df``'s rows.
+
+    One pass: rows are counted per key (partial aggregation), the total is
+    observed while the counts are ranked, and only the top ``1 / min_share``
+    keys, the most that can qualify, reach the driver. The result therefore
+    has a proven size bound and is safe to broadcast.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be in (0, 1]")
+    spark = df.sparkSession
+    observation = Observation(f"linecraft-{uuid.uuid4().hex}")
+    counts = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .observe(observation, F.sum("_n").alias("total"))
+    )
+    top = counts.orderBy(F.col("_n").desc()).limit(int(1 / min_share)).collect()
+    total = observation.get["total"] or 0
+    keys = [(r[key],) for r in top if r["_n"] >= min_share * total]
+    schema = df.select(key).schema
+    return spark.createDataFrame(keys, schema)
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFrame, buckets: int
+) -> DataFrame:
+    """Shuffle join of ``big`` and ``small`` on ``key`` with hot keys salted.
+
+    Rows of ``big`` whose key is in ``hot`` (a small, bounded table of keys)
+    get a salt from a hash of the whole row, ``0 .. buckets-1``; the matching
+    ``small`` rows are replicated once per salt value. Other keys keep salt
+    0 and join as usual, so every row meets exactly the rows it would have
+    met without salting, while a hot key's rows spread over ``buckets``
+    partitions.
+    """
+    flags = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
+    big_salted = (
+        big.join(flags, key, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    small_salted = (
+        small.join(flags, key, "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+                    F.array(F.lit(0))
+                )
+            ),
+        )
+        .drop("_hot")
+    )
+    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+
+
 def unmatched_keys(orders: DataFrame, lookup: Lookup | DataFrame, key: str = "pid") -> DataFrame:
     """``(key, n)``: ids on order rows that the lookup lacks, with their row counts.
 
