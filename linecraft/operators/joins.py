@@ -243,13 +243,15 @@ def lookup_join(
     return orders.join(side, on=key, how=how)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float, max_keys: int = 10_000) -> DataFrame:
     """``(key)``: non-NULL keys on at least ``min_share`` of ``df``'s rows.
 
     One pass: rows are counted per key (partial aggregation), the total is
-    observed while the counts are ranked, and only the top ``1 / min_share``
-    keys, the most that can qualify, reach the driver. The result therefore
-    has a proven size bound and is safe to broadcast.
+    observed while the counts are ranked, and only the top
+    ``min(1 / min_share, max_keys)`` keys reach the driver (no more than
+    ``1 / min_share`` keys can qualify). The result therefore has a proven
+    size bound and is safe to broadcast; keys beyond ``max_keys`` are simply
+    not salted, which changes no result.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
@@ -261,7 +263,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
         .observe(observation, F.sum("_n").alias("total"))
     )
-    top = counts.orderBy(F.col("_n").desc()).limit(int(1 / min_share)).collect()
+    top = counts.orderBy(F.col("_n").desc()).limit(min(int(1 / min_share), max_keys)).collect()
     total = observation.get["total"] or 0
     keys = [(r[key],) for r in top if r["_n"] >= min_share * total]
     schema = df.select(key).schema
