@@ -172,6 +172,26 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     return wanted.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is in some language: :func:`identify_language`
+    gives them another answer than ``und``. All columns stay as they are."""
+    packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own: LanguageModel = pickle.loads(packed.value)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                texts = batch.column("text")
+                known = np.array([bool(own.languages) and has_letter(t.as_py()) for t in texts], bool)
+                if known.any():
+                    language, _ = own.predict(triple_counts(texts.filter(pa.array(known))))
+                    known[known] = language != UNKNOWN
+                yield batch.filter(pa.array(known))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a document is in one of ``folds`` parts, dealt by CRC-32 of its id as text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold
