@@ -16,6 +16,7 @@ from linecraft.llm.language import drop_unidentified, learn_languages
 from linecraft.llm.near_duplicates import near_duplicates
 from linecraft.llm.packing import pack_documents
 from linecraft.llm.personal_data import mask_personal_data
+from linecraft.operators.joins import materialize
 from linecraft.session import write_intermediate
 from linecraft.sources.tables import read_table
 
@@ -28,8 +29,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies, _ = materialize(groups.where("doc_id <> component_id").select("doc_id"))
+    return docs.join(copies.join_side(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

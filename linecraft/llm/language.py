@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.llm.words import text_bytes
@@ -120,13 +120,16 @@ class LanguageModel:
 def learn_languages(examples: DataFrame, per_language: int = 600) -> LanguageModel:
     """Learn from ``examples`` (``doc_id, text, lang``).
 
-    At most ``per_language`` rows of each language are used, chosen by a hash of
-    their id, and those whole; more would change the separators little. Rows
+    About ``per_language`` rows of each language are used, those with the smallest
+    hashes of their ids, and those whole; more would change the separators little. Rows
     without a language or without a letter teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    usable = examples.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    few = usable.select("lang", "text", F.row_number().over(order).alias("nth")).where(F.col("nth") <= per_language)
+    counts = examples.where("lang IS NOT NULL").groupBy("lang").count().collect()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = F.lit(False)
+    for lang, n in counts:
+        chosen = chosen | ((F.col("lang") == lang) & (place < (1 << 30) * per_language // n))
+    few = examples.where(chosen).where(F.col("text").rlike(r"\p{L}"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linecraft.llm.language import in_fold
 from linecraft.llm.words import hash_words, not_in
+from linecraft.session import write_intermediate
 from linecraft.sources.tables import read_table
 
 # Words are runs of letters: every ASCII character but A-Z and a-z separates them.
@@ -95,21 +96,26 @@ class ExampleIndex:
 
 def index_examples(
     docs: DataFrame,
-    examples: DataFrame,
+    labels: DataFrame,
     max_examples: int = 20_000,
     max_terms: int = 512,
     neighbours: int = 15,
     significance: float = 30.0,
 ) -> ExampleIndex:
-    """Index ``examples`` (``doc_id, text, toxic``) for texts like those of ``docs``.
+    """Index the documents of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id,
+    toxic``) marks.
 
-    At most ``max_examples`` rows are used, those with the smallest hash of their
-    id. Of their words, up to ``max_terms`` stay whose presence depends on the label
-    by a chi-square of ``significance`` or more. How rare each of them is gets
-    counted over all of ``docs``. Rows without a label teach nothing.
+    About ``max_examples`` labels are used, those with the smallest hashes of their ids.
+    Of the words, up to ``max_terms`` stay whose presence depends on the label by a
+    chi-square of ``significance`` or more. How rare each of them is gets counted over
+    all of ``docs``. Null labels teach nothing.
     """
-    few = examples.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_examples)
-    few = few.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("long")).persist()
+    labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    few = labels.where(place < (1 << 30) * max_examples // max(labels.count(), 1))
+    # The sample's size is bounded by `max_examples`, so it can be broadcast.
+    few = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id")
+    few = write_intermediate(few.select(F.col("doc_id").cast("long"), "text", "toxic"), "examples")
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,18 +147,25 @@ def index_examples(
     rows = {r[0]: (r[1], r[2]) for r in each.agg(F.sum("seen"), F.sum("n")).collect()}
     idf = np.array([np.log((1 + rows[i][1]) / (1 + rows[i][0])) + 0.1 for i in range(len(terms))])
 
-    table = few.toArrow()
-    few.unpersist()
-    return _build(table, terms, idf, neighbours)
+    def known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, term, count = word_counts(batch[1], terms)
+            starts = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(starts, pa.array(x.astype(np.int64))) for x in (term, count)]
+            yield pa.record_batch([batch[0], batch[2], *lists], names=["doc_id", "toxic", "terms", "counts"])
+
+    table = few.mapInArrow(known_words, "doc_id long, toxic long, terms array<long>, counts array<long>").toArrow()
+    return _build(table.sort_by("doc_id"), terms, idf, neighbours)
 
 
 def _build(table: pa.Table, terms: np.ndarray, idf: np.ndarray, neighbours: int) -> ExampleIndex:
-    text, term, count = word_counts(table["text"], terms)
-    term = term.astype(np.int64)
+    """The index of ``(doc_id, toxic, terms, counts)``, its calibration included."""
     labels = (table["toxic"].to_numpy() > 0).astype(float)
     index = ExampleIndex(terms, idf, table["doc_id"].to_numpy(), labels, np.zeros((0, 0)), np.zeros((0, 0)), neighbours)
-    starts = np.searchsorted(text, np.arange(table.num_rows + 1))
-    vectors = [(term[s:e], index.vector(term[s:e], count[s:e])) for s, e in zip(starts[:-1], starts[1:], strict=True)]
+    vectors = []
+    for term, count in zip(table["terms"], table["counts"], strict=True):
+        term = np.array(term.as_py(), np.int64)
+        vectors.append((term, index.vector(term, np.array(count.as_py(), np.int64))))
     filled = [i for i, (t, _) in enumerate(vectors) if len(t)]
     bare = np.array([not len(t) for t, _ in vectors], bool)
     index.blank = float((labels[bare].sum() + labels.mean()) / (bare.sum() + 1)) if len(labels) else 0.0
@@ -234,7 +247,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", ("doc_id", "text"))
     labels = read_table(spark, tables_dir, "labels", ("doc_id", "toxic"))
     held_out = in_fold("doc_id", 5, 0)
-    index = index_examples(docs, docs.join(labels.where(~held_out), "doc_id"))
+    index = index_examples(docs, labels.where(~held_out))
     return score_toxicity(docs, index).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
