@@ -57,15 +57,6 @@ def row_size(df: DataFrame) -> Column:
     return size
 
 
-def measure(df: DataFrame, *extra: Column):
-    """``(rows, bytes, extra_row)``: row count and approximate size of ``df``
-    (see :func:`row_size`), plus ``extra`` aggregates, in one job."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum(row_size(df)).alias("_bytes"), *extra
-    ).first()
-    return int(row["_rows"]), int(row["_bytes"] or 0), row
-
-
 @dataclass
 class Materialized:
     """A written intermediate table with its measured size and join hint decision."""
@@ -243,15 +234,13 @@ def lookup_join(
     return orders.join(side, on=key, how=how)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float, max_keys: int = 10_000) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """``(key)``: non-NULL keys on at least ``min_share`` of ``df``'s rows.
 
     One pass: rows are counted per key (partial aggregation), the total is
-    observed while the counts are ranked, and only the top
-    ``min(1 / min_share, max_keys)`` keys reach the driver (no more than
-    ``1 / min_share`` keys can qualify). The result therefore has a proven
-    size bound and is safe to broadcast; keys beyond ``max_keys`` are simply
-    not salted, which changes no result.
+    observed while the counts are ranked, and only the top ``1 / min_share``
+    keys reach the driver; no more can qualify. The result therefore has a
+    proven size bound and is safe to broadcast.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
@@ -263,7 +252,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float, max_keys: int = 10_000)
         .agg(F.count(F.lit(1)).alias("_n"))
         .observe(observation, F.sum("_n").alias("total"))
     )
-    top = counts.orderBy(F.col("_n").desc()).limit(min(int(1 / min_share), max_keys)).collect()
+    top = counts.orderBy(F.col("_n").desc()).limit(int(1 / min_share)).collect()
     total = observation.get["total"] or 0
     keys = [(r[key],) for r in top if r["_n"] >= min_share * total]
     schema = df.select(key).schema

@@ -101,10 +101,18 @@ def label_orders(
     return LabelledOrders(labelled, short)
 
 
-def labelled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_orders(
+    spark: SparkSession, tables_dir: str, short_path: str | None = None
+) -> DataFrame:
     """``(line_id, pid, name, line)``: every keyed order line with its product
-    name, NULL when the id is unknown."""
-    return label_orders(spark, tables_dir).labelled
+    name, NULL when the id is unknown.
+
+    Lines too short to name a product are written as ``(line_id, line)`` to
+    ``short_path``, by default a new folder under the checkpoint folder.
+    """
+    orders = label_orders(spark, tables_dir)
+    orders.short.write.mode("overwrite").parquet(short_path or scratch_path(spark, "short-orders"))
+    return orders.labelled
 
 
 def matched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,17 +70,6 @@ def orders_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concat_by_key(keyed, "pid", "line", out="orders")
 
 
-def distinct_order_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(pid)``: product ids that occur on order lines."""
-    keyed, _ = keyed_orders(spark, tables_dir, keep=())
-    return keyed.select("pid").distinct()
-
-
-def short_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(line_id, line)``: order lines with fewer than three fields."""
-    _, short = keyed_orders(spark, tables_dir)
-    return short.select("line_id", F.col("line"))
-
 # Reference SQL (DuckDB, over the tables registered as views) stating what the
 # jobs above return; the tests compare each job with it.
 ORDER_PRODUCT_IDS_SQL = f"""

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from linecraft.operators.joins import Lookup
 from linecraft.operators.records import key_field
+from linecraft.streaming.word_count import ANY_AGE
 
 PRODUCT_ID_FIELD = 2
 
@@ -74,14 +75,18 @@ def start_lookup_join_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Start labelling Parquet order-line files landing in ``landing_dir``.
 
     ``schema`` is the landed files' schema (it needs ``line_id`` and
     ``line``). Restarting with the same ``checkpoint_dir`` resumes after the
     last committed batch.
+
+    A file that lands with an older modification time than ``max_file_age`` before the
+    newest file seen is skipped. By default no file is.
     """
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     orders = reader.load(landing_dir).select("line_id", "line")
