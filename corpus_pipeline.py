@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables_dir)`` and
 returns a DataFrame; all but the last return the columns of ``documents``. ``run``
 applies them one after the other and writes what each returns under the shared
-checkpoint folder, so a lost executor repeats no earlier stage.
+checkpoint folder, so a lost executor repeats no earlier stage. Any column may hold
+nulls, further columns are carried along, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group. Rows that
+    repeat an id are one document and stay or go together; rows without an id stay."""
     groups = near_duplicates(docs)
     copies, _ = materialize(groups.where("doc_id <> component_id").select("doc_id"))
     return docs.join(copies.join_side(), "doc_id", "left_anti").select(*docs.columns)

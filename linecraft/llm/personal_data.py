@@ -199,8 +199,8 @@ def _listed(spans: str) -> Column:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind, as in
     ``<EMAIL>``. Spans that overlap are replaced as one, by the first one's kind. Null
-    texts stay null."""
-    proposed = propose_spans(docs)
+    texts stay null, and other columns as they are, whatever their names."""
+    proposed = propose_spans(docs.select(F.struct("*").alias("document"), "text"))
     chosen = choose_spans(proposed, learn_spans(proposed))
 
     def replace(done: Column, span: Column) -> Column:
@@ -211,7 +211,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     end = lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
     masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, replace, end)).otherwise(F.col("text"))
-    return chosen.withColumn("text", masked).select(*docs.columns)
+    own = F.col("document")
+    return chosen.select(*(masked.alias(c) if c == "text" else own[c].alias(c) for c in docs.columns))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
