@@ -101,8 +101,22 @@ def label_orders(
     return LabelledOrders(labelled, short)
 
 
+def dated_catalog_lookup(products: DataFrame) -> Lookup:
+    """The lookup of several catalog files of different age.
+
+    Each file ends at its own first blank line. Where several files name one product,
+    the file whose ``file_path`` comes last by bytes wins, so catalogs in dated folders
+    replace older ones; within a file the last line wins.
+    """
+    place = F.struct("file_path", "line_id")
+    return load_lookup_table(products.withColumn("place", place), order="place")
+
+
 def labelled_orders(
-    spark: SparkSession, tables_dir: str, short_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    short_path: str | None = None,
+    lookup: Lookup | None = None,
 ) -> DataFrame:
     """``(line_id, pid, name, line)``: every keyed order line with its product
     name, NULL when the id is unknown.
@@ -110,7 +124,7 @@ def labelled_orders(
     Lines too short to name a product are written as ``(line_id, line)`` to
     ``short_path``, by default a new folder under the checkpoint folder.
     """
-    orders = label_orders(spark, tables_dir)
+    orders = label_orders(spark, tables_dir, lookup)
     orders.short.write.mode("overwrite").parquet(short_path or scratch_path(spark, "short-orders"))
     return orders.labelled
 
