@@ -185,12 +185,12 @@ class Chunked:
 
 
 def in_chunks(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int) -> Chunked:
-    """Deal documents by their id into chunks of about ``chunk_bytes`` of text
-    (a longer document makes its chunk longer). ``buckets`` is a number of hash
+    """Deal documents by their id, or by their text where it is null, into chunks of
+    about ``chunk_bytes`` of text (a longer document makes its chunk longer). ``buckets`` is a number of hash
     buckets that each receive about as much as one chunk sends out."""
     total = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     chunks = int(total // chunk_bytes) + 1
-    key: Column = F.coalesce(F.xxhash64(F.col(id_col)), F.lit(0))
+    key: Column = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col))).otherwise(F.xxhash64(F.col(id_col)))
     df = docs.select(
         F.pmod(key, F.lit(chunks)).cast("long").alias("chunk"),
         F.col(id_col).cast("long").alias("id"),
