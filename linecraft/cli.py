@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from linecraft.operators.joins import MalformedInputError, UnmatchedKeyError
 from linecraft.plans.jobs import map_join_files, reduce_join_folder
 from linecraft.plans.words import count_words_in_folder
-from linecraft.session import build_session
+from linecraft.session import build_session, scratch_removed_after
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -44,12 +44,13 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session(app_name=f"linecraft-{args.job}")
     try:
-        if args.job == "word-count":
-            count_words_in_folder(spark, args.input, args.output, single_file=args.single_file)
-        elif args.job == "map-join":
-            map_join_files(spark, args.orders, args.products, args.output)
-        else:
-            reduce_join_folder(spark, args.input, args.output, recursive=args.recursive)
+        with scratch_removed_after(spark):
+            if args.job == "word-count":
+                count_words_in_folder(spark, args.input, args.output, single_file=args.single_file)
+            elif args.job == "map-join":
+                map_join_files(spark, args.orders, args.products, args.output)
+            else:
+                reduce_join_folder(spark, args.input, args.output, recursive=args.recursive)
     except (MalformedInputError, UnmatchedKeyError) as exc:
         print(f"linecraft {args.job}: {exc}", file=sys.stderr)
         return 1

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,10 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Scratch folders named inside the current :func:`scratch_removed_after` block.
+_named: ContextVar[list[str] | None] = ContextVar("named_scratch_folders", default=None)
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "linecraft",
@@ -76,7 +83,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    named = _named.get()
+    if named is not None:
+        named.append(path)
+    return path
+
+
+@contextmanager
+def scratch_removed_after(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders made inside the ``with`` block when it ends.
+
+    DataFrames from inside the block may still read those folders, so write or
+    collect results before it ends.
+    """
+    named: list[str] = []
+    token = _named.set(named)
+    try:
+        yield
+    finally:
+        _named.reset(token)
+        for path in named:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_intermediate(df: DataFrame, name: str) -> DataFrame:

@@ -59,6 +59,7 @@ def test_word_count_stream_survives_replay_and_restart(spark, tmp_path):
     land(landing, "b.txt", TEXT_FILES["b.txt"], 1_001)
     finish(start_word_count_stream(spark, str(landing), str(out), str(ckpt), max_files_per_trigger=1))
     assert forget_last_commit(ckpt) == 1
+    snapshot_word_counts(spark, str(out), str(tmp_path / "snapshot"))
     land(landing, "c.txt", TEXT_FILES["c.txt"], 1_002)
     finish(start_word_count_stream(spark, str(landing), str(out), str(ckpt), max_files_per_trigger=1))
     expected = Counter(t for lines in TEXT_FILES.values() for line in lines for t in brute.tokens(line))
@@ -66,6 +67,10 @@ def test_word_count_stream_survives_replay_and_restart(spark, tmp_path):
     assert got == dict(expected)
     snapshot = snapshot_word_counts(spark, str(out), str(tmp_path / "snapshot"))
     assert dict(tuple(r) for r in snapshot.select("word", "n").collect()) == dict(expected)
+    # Batches 0 and 1 are in the first snapshot; the second one reads batch 2 alone.
+    assert sorted(p.name for p in (tmp_path / "snapshot").iterdir()) == ["through=1", "through=2"]
+    again = snapshot_word_counts(spark, str(out), str(tmp_path / "snapshot"))
+    assert dict(tuple(r) for r in again.collect()) == dict(expected)
 
 
 def test_lookup_join_stream_survives_replay_and_restart(spark, tmp_path):
