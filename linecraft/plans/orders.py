@@ -52,9 +52,12 @@ def order_count_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def integer_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(pid, value)`` of order lines whose field 3 is a plain integer."""
+    """``(pid, value)`` of order lines whose field 3 is a plain integer. One that does
+    not fit 64 bits stops the job with an error that names the line."""
     keyed, _ = keyed_orders(spark, tables_dir, keep=(), quantity=True)
-    return keyed.where(is_plain_integer("value")).select("pid", "value")
+    too_large = F.raise_error(F.concat(F.lit("quantity does not fit 64 bits in order line: "), F.col("line")))
+    value = F.coalesce(F.col("value").try_cast("bigint"), too_large)
+    return keyed.where(is_plain_integer("value")).select("pid", value.alias("value"))
 
 
 def quantity_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:

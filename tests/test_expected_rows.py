@@ -41,6 +41,12 @@ def test_counts_and_names(spark, tmp_path):
     ]
 
 
+def test_oversized_quantity_names_its_line(spark, tmp_path):
+    folder = write_tables(tmp_path, [*ORDERS, "8,20210305,p1,99999999999999999999"])
+    with pytest.raises(Exception, match="8,20210305,p1,99999999999999999999"):
+        orders.quantity_by_product(spark, folder).collect()
+
+
 def test_short_lines_are_reported(spark, tmp_path):
     folder = write_tables(tmp_path, ORDERS, ["p1,apple"])
     for job in (lookup.labelled_orders, mixed.cogroup_orders_products):
