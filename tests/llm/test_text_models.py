@@ -82,3 +82,11 @@ def test_benchmark_passages(spark):
     n = len(re.findall(r"\w+", item))
     assert found == {(1, 7): n, (2, 7): n - 2}
     assert benchmark_passages(spark.createDataFrame([], TEXTS), bench).collect() == []
+
+
+def test_changed_passages_are_found_wherever_they_stand(spark):
+    item = [f"word{i}" for i in range(15)]
+    changed = " ".join([*item[:7], "other", *item[8:]])
+    docs = spark.createDataFrame([(n, "filler " * n + changed) for n in range(4)], TEXTS)
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {(r["doc_id"], r["matched"]) for r in benchmark_passages(docs, bench).collect()} == {(n, 14) for n in range(4)}
