@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from collections.abc import Iterator
 
@@ -30,16 +31,20 @@ from linecraft.sources.tables import read_table
 # The split of byte-level BPE into words, numbers, punctuation and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoding(path: str):
-    """The byte-level BPE encoding whose ranks stand in the file ``path``."""
+def load_encoding(folder: str):
+    """The byte-level BPE encoding in ``folder``: the ranks of its vocabulary, and the
+    special tokens that its tokenizer file adds."""
     import tiktoken
 
-    with open(path, "rb") as lines:
+    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pack_documents(
@@ -55,7 +60,7 @@ def pack_documents(
     """Cut the token ids of all documents into pieces of packed sequences.
 
     A document's ids are those of its text and ``end_id``; a null text counts as
-    empty, and the strings of special tokens are ordinary text. One row per
+    empty, and the string of a special token becomes that token's id. One row per
     piece: ``doc_id``, ``start`` (ids of the document before it), ``length``,
     ``tokens`` (its ids as little-endian unsigned 32-bit integers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Pieces fill a
@@ -67,14 +72,14 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+        encoding = load_encoding(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         rest: list[tuple] = []
         waiting = size = 0
         for batch in batches:
             for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 ids = np.append(ids, end_id).astype("<u4")
                 full = len(ids) // capacity * capacity
                 for start in range(0, full, capacity):
