@@ -6,7 +6,7 @@ import re
 
 from tests.conftest import data_dir
 
-from linecraft.llm.decontaminate import benchmark_passages
+from linecraft.llm.decontaminate import all_items, benchmark_passages
 from linecraft.llm.language import document_languages, identify_language, learn_languages
 from linecraft.llm.personal_data import find_personal_data, mask_personal_data, weigh_votes
 from linecraft.llm.toxicity import document_toxicity
@@ -104,3 +104,11 @@ def test_part_of_a_long_item_is_found(spark):
     texts = spark.createDataFrame([(i, " ".join(["filler"] * 9 + words)) for i, words in docs.items()], TEXTS)
     bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     assert {(r["doc_id"], r["overlap"]) for r in benchmark_passages(texts, bench).collect()} == {(1, 25), (2, 23), (3, 25)}
+
+
+def test_short_items_are_marked(spark):
+    long = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"So, what is the boiling point of water? {long}"), (2, "the boiling point"), (3, None), (4, "water")], TEXTS)
+    bench = spark.createDataFrame([(5, "What is the boiling point of water?"), (6, "Water"), (7, long), (8, "")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["short"]) for r in all_items(docs, bench).collect()} == {(1, 5, True), (1, 6, True), (1, 7, False), (4, 6, True)}
+    assert [(r["item_id"], r["short"]) for r in all_items(docs, bench.where("item_id = 7")).collect()] == [(7, False)]
