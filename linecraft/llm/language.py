@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,7 +178,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is in some language: :func:`identify_language`
-    gives them another answer than ``und``. All columns stay as they are."""
+    gives them another answer than ``und``. That answer fills ``lang`` where it is null;
+    all other values stay as they are."""
     packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +191,12 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 known = np.array([bool(own.languages) and has_letter(t.as_py()) for t in texts], bool)
                 if known.any():
                     language, _ = own.predict(triple_counts(texts.filter(pa.array(known))))
+                    predicted = np.full(len(known), None, object)
+                    predicted[known] = language
                     known[known] = language != UNKNOWN
+                    lang = batch.column("lang")
+                    filled = pc.coalesce(lang, pa.array(predicted, lang.type))
+                    batch = batch.set_column(batch.schema.get_field_index("lang"), "lang", filled)
                 yield batch.filter(pa.array(known))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -7,7 +7,7 @@ import re
 from tests.conftest import data_dir
 
 from linecraft.llm.decontaminate import all_items, benchmark_passages
-from linecraft.llm.language import document_languages, identify_language, learn_languages
+from linecraft.llm.language import document_languages, drop_unidentified, identify_language, learn_languages
 from linecraft.llm.personal_data import find_personal_data, mask_personal_data, weigh_votes
 from linecraft.llm.toxicity import document_toxicity
 from linecraft.sources.tables import read_table
@@ -112,3 +112,10 @@ def test_short_items_are_marked(spark):
     bench = spark.createDataFrame([(5, "What is the boiling point of water?"), (6, "Water"), (7, long), (8, "")], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"], r["short"]) for r in all_items(docs, bench).collect()} == {(1, 5, True), (1, 6, True), (1, 7, False), (4, 6, True)}
     assert [(r["item_id"], r["short"]) for r in all_items(docs, bench.where("item_id = 7")).collect()] == [(7, False)]
+
+
+def test_missing_languages_are_filled_in(spark):
+    rows = [(1, "the with", "en"), (2, "der und", "de"), (3, "der und der", None), (4, "12", None), (5, "the with", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(docs.where("doc_id < 3"))
+    assert {(r["doc_id"], r["lang"]) for r in drop_unidentified(docs, model).collect()} == {(1, "en"), (2, "de"), (3, "de"), (5, "de")}
