@@ -15,10 +15,11 @@ bounded size, so padding stays below one window in ``group_windows`` or so.
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +36,33 @@ TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoding(folder: str):
-    """The byte-level BPE encoding in ``folder``: the ranks of its vocabulary, and the
-    special tokens that its tokenizer file adds."""
+def load_encoder(folder: str) -> Callable[[str], np.ndarray]:
+    """Function from a text to its ids in the byte-level BPE vocabulary in ``folder``,
+    special tokens included.
+
+    The faster of two libraries encodes all texts but those with such long white space
+    that its pattern search gives up; the other one encodes these to the same ids.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
     with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
         special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    @functools.cache
+    def thorough() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(thorough().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def pack_documents(
@@ -72,14 +90,14 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        encode = load_encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         rest: list[tuple] = []
         waiting = size = 0
         for batch in batches:
             for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 ids = np.append(ids, end_id).astype("<u4")
                 full = len(ids) // capacity * capacity
                 for start in range(0, full, capacity):

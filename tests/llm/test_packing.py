@@ -14,7 +14,7 @@ from tests.llm.rows import documents
 
 
 def test_every_id_once_without_gaps(spark):
-    rows = [*documents(n=40), (5000, "a long text " * 3000), (5001, "<|endoftext|>"), (5002, "one  <|endoftext|> two<|endoftext|><|endoftext")]
+    rows = [*documents(n=40), (5000, "a long text " * 3000), (5001, "<|endoftext|>"), (5003, " " * 1_000_000 + "a"), (5002, "one  <|endoftext|> two<|endoftext|><|endoftext")]
     pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=256, max_piece=64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts, sequences = defaultdict(list), defaultdict(list)
