@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.llm.words import MULTIPLIER, hash_words, mix, run_starts, text_bytes
+from linecraft.operators.joins import materialize
 from linecraft.session import write_intermediate
 from linecraft.sources.tables import read_table
 
@@ -196,7 +197,9 @@ def collocations(
     # Products of counts may pass 64 bits, so they are decimals.
     wide = lambda c: F.col(c).cast("decimal(19,0)")
     cuts = cuts.join(counted("left", "l"), ["lang", "left"]).join(counted("right", "r"), ["lang", "right"])
-    cuts = cuts.join(counts.where("size = 0").select("lang", "n"), "lang")
+    # Broadcast if small, since a join by language would put each language into one task.
+    totals, _ = materialize(counts.where("size = 0").select("lang", "n"))
+    cuts = cuts.join(totals.join_side(), "lang")
     cuts = cuts.withColumns({"top": (F.col("a") * 1000).cast("decimal(19,0)") * wide("n"), "bottom": wide("l") * wide("r")})
     cuts = cuts.withColumn("score", F.expr("top div bottom"))
     lowest = F.min(F.struct("score", "k", "l", "r")).alias("cut")
