@@ -110,6 +110,11 @@ def links(distinct: DataFrame, max_bits: int = 2, leaf_rows: int = 1024, fan_out
         half = half.withColumnRenamed("b_node", "b_above").drop("b_every", "b_some")
         pairs = half.join(right, "b_above").where(near).where("a_node <= b_node")
 
+    def reaching(side: str, other: str) -> Column:
+        """The leaf's members that its partner's shared pattern does not rule out."""
+        differing = f"bit_count((x & ~{other}_some) | ({other}_every & ~x))"
+        return F.expr(f"filter({side}, x -> {differing} <= {max_bits})").alias(side)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -117,8 +122,9 @@ def links(distinct: DataFrame, max_bits: int = 2, leaf_rows: int = 1024, fan_out
                 yield pa.record_batch(list(connecting(a, b, max_bits)), names=["a", "b"])
 
     members = {side: leaves.select(F.col("node").alias(f"{side}_node"), F.col("members").alias(side)) for side in ("a", "b")}
-    found = pairs.select("a_node", "b_node").join(members["a"], "a_node").join(members["b"], "b_node")
-    return found.select("a", "b").mapInArrow(compare, "a long, b long")
+    found = pairs.join(members["a"], "a_node").select("b_node", "a_every", "a_some", reaching("a", "b"))
+    found = found.where("size(a) > 0").join(members["b"], "b_node").select("a", reaching("b", "a"))
+    return found.where("size(b) > 0").mapInArrow(compare, "a long, b long")
 
 
 def connecting(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
