@@ -8,7 +8,9 @@ crosses the network as one partial row per task, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.lines import tab_terminated
@@ -68,13 +70,81 @@ def sorted_tab_terminated(values: Column | str) -> Column:
     return tab_terminated(F.sort_array(F.collect_list(_c(values))))
 
 
-def concat_by_key(df: DataFrame, key: str, value: str, out: str = "joined") -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float, min_rows: int = 0) -> DataFrame:
+    """``(key)``: non-NULL keys on at least ``min_share`` of ``df``'s rows, and on at
+    least ``min_rows`` of them.
+
+    One pass: rows are counted per key (partial aggregation), the total is
+    observed while the counts are ranked, and only the top ``1 / min_share``
+    keys reach the driver; no more can qualify. The result therefore has a
+    proven size bound and is safe to broadcast.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be in (0, 1]")
+    spark = df.sparkSession
+    observation = Observation(f"linecraft-{uuid.uuid4().hex}")
+    counts = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .observe(observation, F.sum("_n").alias("total"))
+    )
+    top = counts.orderBy(F.col("_n").desc()).limit(int(1 / min_share)).collect()
+    total = observation.get["total"] or 0
+    keys = [(r[key],) for r in top if r["_n"] >= max(min_share * total, min_rows)]
+    schema = df.select(key).schema
+    return spark.createDataFrame(keys, schema)
+
+
+def in_sorted_pieces(
+    df: DataFrame, key: str, value: str, piece_rows: int = 100_000, hot_share: float = 0.01
+) -> DataFrame:
+    """Prepare the concatenation of each key's values by :func:`joined_values`.
+
+    Keys on at least ``hot_share`` of the rows, and on ``piece_rows`` rows or more,
+    are sorted over many tasks: their rows come back as ``piece``, a stretch of up to
+    ``piece_rows`` sorted and joined values with its place. The rows of other keys
+    keep their ``value``. The columns are ``key``, ``value`` and, if there is such a
+    key, ``piece``.
+    """
+    rows = df.select(F.col(key), F.col(value))
+    hot = hot_keys(rows, key, hot_share, piece_rows)
+    if hot.isEmpty():
+        return rows
+    hot = F.broadcast(hot)
+    placed = sorted_position(
+        rows.join(hot, key, "left_semi").withColumn("_place", F.struct(key, value)), "_place"
+    )
+    pieces = placed.groupBy(key, F.expr(f"pos div {piece_rows}").alias("_at")).agg(
+        sorted_tab_terminated(value).alias("_text")
+    )
+    return rows.join(hot, key, "left_anti").unionByName(
+        pieces.select(key, F.struct("_at", "_text").alias("piece")), allowMissingColumns=True
+    )
+
+
+def joined_values(value: str, pieces: bool) -> Column:
+    """Aggregate: the group's values as in :func:`sorted_tab_terminated`. With
+    ``pieces``, the group may also hold sorted pieces of :func:`in_sorted_pieces`,
+    which only have to be put one after the other."""
+    joined = sorted_tab_terminated(value)
+    if pieces:
+        in_order = F.sort_array(F.collect_list("piece"))
+        joined = F.concat(joined, F.array_join(F.transform(in_order, lambda p: p["_text"]), ""))
+    return joined
+
+
+def concat_by_key(
+    df: DataFrame, key: str, value: str, out: str = "joined", piece_rows: int = 100_000
+) -> DataFrame:
     """``(key, out)``: see :func:`sorted_tab_terminated`.
 
-    The whole group becomes one value, so a key's concatenation must fit in
-    one task's memory; partial aggregation spreads the collection itself.
+    The whole group becomes one value, which must fit in one task's memory. The
+    values of a hot key are sorted in pieces of ``piece_rows`` by many tasks, so the
+    last one only joins them.
     """
-    return df.groupBy(key).agg(sorted_tab_terminated(value).alias(out))
+    rows = in_sorted_pieces(df, key, value, piece_rows)
+    return rows.groupBy(key).agg(joined_values(value, "piece" in rows.columns).alias(out))
 
 
 def sorted_position(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linecraft.functions.lines import field, field_count, split_fields, strip_cr
-from linecraft.operators.aggregates import sorted_tab_terminated
+from linecraft.operators.aggregates import hot_keys, in_sorted_pieces, joined_values
 from linecraft.operators.records import evaluate_once, first_blank_per_group, take_until_blank
 from linecraft.session import write_intermediate
 
@@ -234,31 +234,6 @@ def lookup_join(
     return orders.join(side, on=key, how=how)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """``(key)``: non-NULL keys on at least ``min_share`` of ``df``'s rows.
-
-    One pass: rows are counted per key (partial aggregation), the total is
-    observed while the counts are ranked, and only the top ``1 / min_share``
-    keys reach the driver; no more can qualify. The result therefore has a
-    proven size bound and is safe to broadcast.
-    """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be in (0, 1]")
-    spark = df.sparkSession
-    observation = Observation(f"linecraft-{uuid.uuid4().hex}")
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .observe(observation, F.sum("_n").alias("total"))
-    )
-    top = counts.orderBy(F.col("_n").desc()).limit(int(1 / min_share)).collect()
-    total = observation.get["total"] or 0
-    keys = [(r[key],) for r in top if r["_n"] >= min_share * total]
-    schema = df.select(key).schema
-    return spark.createDataFrame(keys, schema)
-
-
 def salted_join(
     big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFrame, buckets: int
 ) -> DataFrame:
@@ -305,23 +280,29 @@ def unmatched_keys(orders: DataFrame, lookup: Lookup | DataFrame, key: str = "pi
 
 
 def cogroup(
-    orders: DataFrame, products: DataFrame, key: str = "pid", default_name: str = ""
+    orders: DataFrame,
+    products: DataFrame,
+    key: str = "pid",
+    default_name: str = "",
+    piece_rows: int = 100_000,
+    by_range: bool = False,
 ) -> DataFrame:
     """Full-outer grouped join: ``(pid, name, orders)``, one row per id on either side.
 
     ``orders`` has ``(pid, line)``; ``products`` has ``(pid, name)``. ``name``
     is the greatest product name by bytes (``default_name`` if none);
     ``orders`` is every order line sorted by bytes, each followed by a TAB
-    ('' if none). Both sides are unioned and grouped in one shuffle.
+    ('' if none). Both sides are unioned and grouped in one shuffle; the lines of
+    a hot id arrive there as sorted pieces of ``piece_rows`` lines. With ``by_range``
+    that shuffle deals ids by ranges, so that sorting the result needs no other.
     """
-    both = orders.select(
-        F.col(key), F.col("line").alias("_order"), F.lit(None).cast("string").alias("_name")
-    ).unionByName(
-        products.select(
-            F.col(key), F.lit(None).cast("string").alias("_order"), F.col("name").alias("_name")
-        )
+    lines = in_sorted_pieces(orders, key, "line", piece_rows)
+    both = lines.withColumnRenamed("line", "_order").unionByName(
+        products.select(F.col(key), F.col("name").alias("_name")), allowMissingColumns=True
     )
+    if by_range:
+        both = both.repartitionByRange(key)
     return both.groupBy(key).agg(
         F.coalesce(F.max("_name"), F.lit(default_name)).alias("name"),
-        sorted_tab_terminated("_order").alias("orders"),
+        joined_values("_order", "piece" in lines.columns).alias("orders"),
     )

@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import random
 
 from pyspark.sql import functions as F
 
-from linecraft.operators.joins import hot_keys, load_lookup_table, lookup_join
+from linecraft.operators.aggregates import concat_by_key, in_sorted_pieces
+from linecraft.operators.joins import cogroup, hot_keys, load_lookup_table, lookup_join
 from linecraft.operators.records import keyed_lines
 from tests.helpers import session_conf
 
@@ -94,3 +96,22 @@ def test_salted_lookup_join_spreads_a_hot_id_without_adaptive_skew_handling(spar
         )
     assert got == want and len(got) == n
     assert len(spread) > 1
+
+
+def test_hot_value_is_joined_from_pieces_sorted_in_several_partitions(spark):
+    rng = random.Random(3)
+    lines = [("hot", f"{rng.randrange(500)},a") for _ in range(900)] + [(f"p{i % 60}", f"{i},b") for i in range(300)]
+    rows = spark.createDataFrame([*lines, ("hot", None), (None, "x")], "pid string, line string")
+    pieces = in_sorted_pieces(rows, "pid", "line", piece_rows=100)
+    hot = pieces.where("piece IS NOT NULL")
+    assert {r["pid"] for r in hot.collect()} == {"hot"}
+    assert hot.count() >= 9
+    assert max(len(r["piece"]["_text"].split("\t")) for r in hot.collect()) <= 101
+
+    plain = {r["pid"]: r["joined"] for r in concat_by_key(rows, "pid", "line").collect()}
+    assert plain["hot"] == "".join(f"{line}\t" for line in sorted(x for pid, x in lines if pid == "hot"))
+    assert {r["pid"]: r["joined"] for r in concat_by_key(rows, "pid", "line", piece_rows=100).collect()} == plain
+    products = spark.createDataFrame([("hot", "tea"), ("p1", "milk"), ("unsold", "salt")], "pid string, name string")
+    expected = {tuple(r) for r in cogroup(rows, products).collect()}
+    assert {tuple(r) for r in cogroup(rows, products, piece_rows=100).collect()} == expected
+    assert ("hot", "tea", plain["hot"]) in expected
