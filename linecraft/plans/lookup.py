@@ -30,7 +30,7 @@ from linecraft.functions.lines import (
 from linecraft.operators.aggregates import last_value_by_key, sorted_position
 from linecraft.operators.joins import Lookup, load_lookup_table, lookup_join, unmatched_keys
 from linecraft.operators.records import cut_off_lines, evaluate_once, take_until_blank
-from linecraft.plans.orders import integer_quantities, keyed_orders
+from linecraft.plans.orders import checked_quantities, keyed_orders
 from linecraft.plans.sql_fragments import (
     BLANK,
     FIRST_BLANK,
@@ -40,7 +40,7 @@ from linecraft.plans.sql_fragments import (
 )
 from linecraft.session import scratch_path
 from linecraft.sinks.text import key_value_line, read_lines, write_lines
-from linecraft.sources.tables import product_lines
+from linecraft.sources.tables import order_lines, product_lines
 
 
 def product_lookup_table(spark: SparkSession, tables_dir: str) -> Lookup:
@@ -148,7 +148,7 @@ def quantity_by_product_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     Different ids sharing a name add into one row.
     """
     lookup = product_lookup_table(spark, tables_dir)
-    per_id = integer_quantities(spark, tables_dir).groupBy("pid").agg(
+    per_id = checked_quantities(order_lines(spark, tables_dir, ("line",))).groupBy("pid").agg(
         F.sum(F.col("value").cast("bigint")).alias("total")
     )
     named = per_id.join(lookup.join_side("pid", "name"), "pid", "inner")

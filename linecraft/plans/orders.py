@@ -51,19 +51,38 @@ def order_count_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_key(keyed.select("pid"), "pid")
 
 
-def integer_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(pid, value)`` of order lines whose field 3 is a plain integer. One that does
-    not fit 64 bits stops the job with an error that names the line."""
-    keyed, _ = keyed_orders(spark, tables_dir, keep=(), quantity=True)
+def integer_quantities(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep``, ``pid``, ``value`` and ``line`` of the order ``lines`` whose field 3 is a
+    plain integer, as text."""
+    keyed, _ = keyed_lines(lines, PRODUCT_ID_FIELD, PRODUCT_ID_FIELD + 1, keep=keep, value_index=QUANTITY_FIELD)
+    return keyed.where(is_plain_integer("value"))
+
+
+def checked_quantities(lines: DataFrame) -> DataFrame:
+    """``(pid, value)`` of the order ``lines`` whose field 3 is a plain integer. One that
+    does not fit 64 bits stops the job with an error that names its line;
+    :func:`oversized_quantities` lists them all."""
     too_large = F.raise_error(F.concat(F.lit("quantity does not fit 64 bits in order line: "), F.col("line")))
     value = F.coalesce(F.col("value").try_cast("bigint"), too_large)
-    return keyed.where(is_plain_integer("value")).select("pid", value.alias("value"))
+    return integer_quantities(lines).select("pid", value.alias("value"))
+
+
+def sum_quantities(lines: DataFrame) -> DataFrame:
+    """``(pid, total)``: 64-bit sum of :func:`checked_quantities` per product id."""
+    return sum_by_key(checked_quantities(lines), "pid", "value")
+
+
+def oversized_quantities(lines: DataFrame) -> DataFrame:
+    """``(line_id, pid, quantity)``: order lines whose quantity is a plain integer that
+    does not fit 64 bits, so that :func:`sum_quantities` refuses them."""
+    found = integer_quantities(lines, keep=("line_id",)).where(F.col("value").try_cast("bigint").isNull())
+    return found.select("line_id", "pid", F.col("value").alias("quantity"))
 
 
 def quantity_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(pid, total)``: 64-bit sum of integer quantities per product id,
     known to the catalog or not."""
-    return sum_by_key(integer_quantities(spark, tables_dir), "pid", "value")
+    return sum_quantities(order_lines(spark, tables_dir, ("line",)))
 
 
 def orders_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,13 +168,18 @@ def monthly_sales(spark: SparkSession, tables_dir: str, target: str | None = Non
     return priced.where(sold).groupBy(month, "category").agg(F.count(F.lit(1)).alias("lines"), revenue.alias("revenue"))
 
 
-def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(pid_a, pid_b, orders, lift)``: pairs of products in one order, the number of such
-    orders, and how much more often they meet than by chance."""
+def order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(pid, order_no)``: the catalog products that each order contains, each once."""
     known = product_lookup_table(spark, tables_dir).join_side("pid")
     keyed, _ = keyed_orders(spark, tables_dir)
     items = keyed.select(field(split_fields("line"), 0).alias("order_no"), "pid").where("order_no <> ''")
-    items = write_intermediate(items.join(known, "pid", "left_semi").distinct(), "order-items")
+    return write_intermediate(items.join(known, "pid", "left_semi").distinct(), "order-items")
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(pid_a, pid_b, orders, lift)``: pairs of products in one order, the number of such
+    orders, and how much more often they meet than by chance."""
+    items = order_items(spark, tables_dir)
     baskets = items.groupBy("order_no").agg(F.array_sort(F.collect_list("pid")).alias("pids"))
     first = baskets.select("pids", F.posexplode("pids").alias("at", "pid_a"))
     pairs = first.select("pid_a", F.explode(F.slice("pids", F.col("at") + 2, F.size("pids"))).alias("pid_b"))
