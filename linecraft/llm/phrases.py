@@ -35,7 +35,7 @@ SPACES = b" \t"
 ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
 IN_WORD = ~ENDS & ~np.isin(np.arange(256), list(SPACES))
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BUCKET = 1 << 15  # bits in one of Spark's bitmaps
 
 
@@ -57,7 +57,7 @@ class Block:
 
 
 def blocks(texts: pa.Array) -> Iterator[Block]:
-    """The words of ``texts``, A-Z folded to a-z, in blocks of about 4 MB. A longer
+    """The words of ``texts``, A-Z folded to a-z, in blocks of about 1 MB. A longer
     text is cut where a piece ends."""
     data, offsets = text_bytes(texts)
     first = 0
