@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are compared by the exact cosine of their TF-IDF vectors, over the words
-that tell toxic examples from others. The examples lie in an inverted index cut
-into blocks, with the largest weight of each word in each block. These bound the
+that tell toxic examples from others. Each word has a list of the examples that hold
+it, cut into blocks, with the largest weight of each block. These bound the
 similarity of a whole block, so blocks are read from the most promising on until
 no unread block can hold a nearer example. Near examples vote by similarity, and
 the votes are calibrated on the examples themselves, each without its own vote.
@@ -47,16 +47,65 @@ def word_counts(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.nd
     return text[at], term[at], np.diff(at, append=len(text))
 
 
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions from each start up to its end, one span after the other."""
+    size = ends - starts
+    return np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
+
+
+@dataclass
+class InvertedLists:
+    """Per term, the examples that hold it and their weights, cut at blocks of examples.
+
+    ``parts`` numbers each pair of a term and a block that has examples, in ascending
+    order; ``maxima`` has the largest weight of each part, and ``starts`` where its
+    examples begin in ``examples`` and ``weights``."""
+
+    blocks: int
+    parts: np.ndarray
+    maxima: np.ndarray
+    starts: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: list[tuple[np.ndarray, np.ndarray]]) -> InvertedLists:
+        """The lists of ``(terms, weights)`` per example."""
+        blocks = -(-len(vectors) // BLOCK)
+        example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        term = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)]).astype(np.int64)
+        weight = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
+        order = np.lexsort((example, term))
+        example, weight = example[order], weight[order]
+        parts, starts = np.unique(term[order] * blocks + example // BLOCK, return_index=True)
+        maxima = np.maximum.reduceat(weight, starts) if len(starts) else weight
+        return cls(blocks, parts, maxima, np.append(starts, len(example)), example, weight)
+
+    def bounds(self, term: np.ndarray, v: np.ndarray) -> np.ndarray:
+        """The highest cosine that an example of each block can have with a vector."""
+        first, end = np.searchsorted(self.parts, [term * self.blocks, (term + 1) * self.blocks])
+        part = _spans(first, end)
+        return np.bincount(self.parts[part] % max(self.blocks, 1), np.repeat(v, end - first) * self.maxima[part], self.blocks)
+
+    def cosines(self, term: np.ndarray, v: np.ndarray, block: int) -> np.ndarray:
+        """The exact cosine of each example of a block with a vector."""
+        wanted = term * self.blocks + block
+        at = np.searchsorted(self.parts, wanted)
+        held = np.flatnonzero(np.append(self.parts, -1)[at] == wanted)
+        first, end = self.starts[at[held]], self.starts[at[held] + 1]
+        near = _spans(first, end)
+        return np.bincount(self.examples[near] - block * BLOCK, np.repeat(v[held], end - first) * self.weights[near], BLOCK)
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled TF-IDF vectors with the maxima of their blocks."""
+    """Labelled TF-IDF vectors in inverted lists, and how their votes are read."""
 
     terms: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray  # a row per term, a column per example
-    maxima: np.ndarray  # a row per term, a column per block of examples
+    lists: InvertedLists
     neighbours: int
     slope: float = 1.0
     offset: float = 0.0
@@ -67,23 +116,20 @@ class ExampleIndex:
         return v / max(np.linalg.norm(v), 1e-12)
 
     def nearest(self, term: np.ndarray, v: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Examples most similar to a vector, and their cosines. Examples that are
-        equally similar rank by their place in the index."""
-        bound = v @ self.maxima[term]
-        order = np.argsort(-bound, kind="stable")
+        """Examples most similar to a vector, and their cosines, to nine digits. Examples
+        that are equally similar rank by their place in the index."""
+        bound = self.lists.bounds(term, v)
         found, score = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), 4):
-            if bound[order[at]] <= 0:
-                break
-            if len(score) == self.neighbours and score[-1] >= bound[order[at]]:
+        for block in np.argsort(-bound, kind="stable"):
+            if bound[block] <= 0 or (len(score) == self.neighbours and score[-1] > bound[block] + 1e-9):
                 break
-            rows = (order[at : at + 4, None] * BLOCK + np.arange(BLOCK)).ravel()
-            rows = rows[(rows < len(self.ids)) & (rows != skip)]
-            found = np.concatenate((found, rows))
-            score = np.concatenate((score, v @ self.weights[term[:, None], rows]))
-            best = np.argsort(-score, kind="stable")[: self.neighbours]
+            cosines = self.lists.cosines(term, v, block).round(9)
+            near = np.flatnonzero(cosines > 0)
+            near = near[near + block * BLOCK != skip]
+            found, score = np.concatenate((found, near + block * BLOCK)), np.concatenate((score, cosines[near]))
+            best = np.lexsort((found, -score))[: self.neighbours]
             found, score = found[best], score[best]
-        return found[score > 1e-9], score[score > 1e-9]
+        return found, score
 
     def vote(self, found: np.ndarray, score: np.ndarray) -> float:
         """Share of toxic examples among the near ones, weighted by similarity."""
@@ -98,7 +144,6 @@ def index_examples(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 512,
     neighbours: int = 15,
     significance: float = 30.0,
 ) -> ExampleIndex:
@@ -106,9 +151,10 @@ def index_examples(
     toxic``) marks.
 
     About ``max_examples`` labels are used, those with the smallest hashes of their ids.
-    Of the words, up to ``max_terms`` stay whose presence depends on the label by a
-    chi-square of ``significance`` or more. How rare each of them is gets counted over
-    all of ``docs``. Null labels teach nothing.
+    Of their words, all stay whose presence depends on the label by a chi-square of
+    ``significance`` or more. How rare each of them is gets counted over all of ``docs``.
+    Null labels teach nothing. A document counts once for each of its labels, and so do
+    rows that repeat an id; other columns are ignored.
     """
     labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
@@ -131,7 +177,7 @@ def index_examples(
     a, b, clean = F.col("a").cast("double"), F.col("b").cast("double"), n - toxic
     both = (a + b) * (n - a - b) * toxic * clean
     chi = F.when(both > 0, n * F.pow(a * (clean - b) - b * (toxic - a), 2) / both).otherwise(0.0)
-    telling = held.where((chi >= significance) & (a + b >= 5)).orderBy(chi.desc(), "term").limit(max_terms)
+    telling = held.where((chi >= significance) & (a + b >= 5))
     terms = np.sort(np.array([r[0] for r in telling.select("term").collect()], np.int64).view(np.uint64))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +207,7 @@ def index_examples(
 def _build(table: pa.Table, terms: np.ndarray, idf: np.ndarray, neighbours: int) -> ExampleIndex:
     """The index of ``(doc_id, toxic, terms, counts)``, its calibration included."""
     labels = (table["toxic"].to_numpy() > 0).astype(float)
-    index = ExampleIndex(terms, idf, table["doc_id"].to_numpy(), labels, np.zeros((0, 0)), np.zeros((0, 0)), neighbours)
+    index = ExampleIndex(terms, idf, table["doc_id"].to_numpy(), labels, InvertedLists.of([]), neighbours)
     vectors = []
     for term, count in zip(table["terms"], table["counts"], strict=True):
         term = np.array(term.as_py(), np.int64)
@@ -172,12 +218,7 @@ def _build(table: pa.Table, terms: np.ndarray, idf: np.ndarray, neighbours: int)
     # Examples with the same leading word lie together, so few blocks hold much of a word.
     filled.sort(key=lambda i: (vectors[i][0][vectors[i][1].argmax()], -vectors[i][1].max(), index.ids[i]))
     index.ids, index.labels = index.ids[filled], labels[filled]
-    blocks = -(-len(filled) // BLOCK)
-    weights = np.zeros((len(terms), blocks * BLOCK), np.float32)
-    for column, i in enumerate(filled):
-        weights[vectors[i][0], column] = vectors[i][1]
-    index.weights = weights
-    index.maxima = weights.reshape(len(terms), blocks, BLOCK).max(axis=2)
+    index.lists = InvertedLists.of([vectors[i] for i in filled])
     votes, truth = [], []
     for column, i in enumerate(filled):
         found, score = index.nearest(*vectors[i], skip=column)

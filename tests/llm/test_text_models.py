@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from tests.conftest import data_dir
 
 from linecraft.llm.decontaminate import all_items, benchmark_passages
 from linecraft.llm.language import document_languages, drop_unidentified, identify_language, learn_languages
 from linecraft.llm.personal_data import find_personal_data, mask_personal_data, weigh_votes
-from linecraft.llm.toxicity import document_toxicity
+from linecraft.llm.toxicity import ExampleIndex, InvertedLists, document_toxicity
 from linecraft.sources.tables import read_table
 
 TEXTS = "doc_id long, text string"
@@ -42,6 +43,23 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_nearest_examples_equal_a_full_scan():
+    rng = np.random.default_rng(2)
+    dense = np.where(rng.random((700, 900)) < 0.02, rng.integers(1, 4, (700, 900)), 0).astype(float)
+    dense[100:140] = dense[3]  # ties
+    dense[5] = 0
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    index = ExampleIndex(np.arange(900), np.ones(900), np.arange(700), np.zeros(700), InvertedLists.of(vectors), 15)
+    for i in range(0, 700, 7):
+        cosines = (dense @ dense[i]).round(9)
+        cosines[i] = 0
+        expected = np.lexsort((np.arange(700), -cosines))[:15]
+        found, score = index.nearest(*vectors[i], skip=i)
+        assert found.tolist() == expected[cosines[expected] > 0].tolist()
+        assert np.allclose(score, cosines[found])
+
+
 # Invented addresses and numbers; the card number is a public test number.
 PRIVATE = [
     (1, "é mail a@b.com_x@y.com or 300.1.1.1, 10.0.0.255"),
