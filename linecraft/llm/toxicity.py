@@ -153,8 +153,8 @@ def index_examples(
     About ``max_examples`` labels are used, those with the smallest hashes of their ids.
     Of their words, all stay whose presence depends on the label by a chi-square of
     ``significance`` or more. How rare each of them is gets counted over all of ``docs``.
-    Null labels teach nothing. A document counts once for each of its labels, and so do
-    rows that repeat an id; other columns are ignored.
+    Null labels teach nothing. Where an id repeats, each of its rows with each of its
+    labels is an example; other columns are ignored.
     """
     labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
