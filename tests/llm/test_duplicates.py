@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 
+import pyarrow as pa
 import pytest
 
 from linecraft.llm.components import connected_components
-from linecraft.llm.near_duplicates import near_duplicates
+from linecraft.llm.near_duplicates import Postings, near_duplicates
 from linecraft.llm.repeated_passages import remove_repeated_passages
 from tests.llm.rows import documents, words
 
@@ -83,6 +85,25 @@ def test_repeated_and_null_ids(spark):
     assert sorted(((r["doc_id"] or 0), r["n_removed"]) for r in found.collect()) == [(0, 20), (5, 0), (5, 0)]
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "vw")
+    rows = [(5, text), (5, text), (5, other), (7, f"{text} end"), (None, other), (None, None)]
+    found = near_duplicates(frame(spark, rows)).collect()
+    last = 2**63 - 1
+    assert sorted(tuple(r) for r in found) == [(5, 36, 5), (5, 36, 5), (5, 36, 5), (7, 37, 5), (last, 0, last), (last, 36, 5)]
+
+
+def test_partners_share_a_prefix_token():
+    rng = random.Random(3)
+    chain = [[i, i + 1] for i in range(20)]
+    mixed = [rng.sample(range(30), rng.randint(0, 6)) for _ in range(40)]
+    for prefixes in (chain, mixed):
+        postings = Postings(pa.array(prefixes, pa.list_(pa.int64())))
+        for i, own in enumerate(prefixes):
+            wanted = [j > i and bool(set(own) & set(other)) for j, other in enumerate(prefixes)]
+            assert postings.partners(i).tolist() == wanted
+
+
 def test_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
