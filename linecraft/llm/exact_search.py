@@ -71,7 +71,9 @@ def top_k(
                 found, _ = block.search(array("query_ids"), array("queries").reshape(-1, dims), k)
                 yield pa.record_batch(found, names=["query_id", "vec_id", "score"])
 
-    pairs = stored.join(asked, ["block", "dims"]).select("dims", "ids", "v", "cells", "edges", "query_ids", "queries")
+    # Each block gets all queries, so these are far larger than Spark estimates from the rows
+    # before they are dealt out. A broadcast would gather them all in the driver.
+    pairs = stored.join(asked.hint("merge"), ["block", "dims"]).select("dims", "ids", "v", "cells", "edges", "query_ids", "queries")
     best = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
