@@ -15,7 +15,7 @@ from linecraft.operators.records import evaluate_once, take_until_blank
 from linecraft.plans.lookup import product_lookup_table, unmatched_product_ids
 from linecraft.plans.orders import keyed_orders
 from linecraft.plans.words import word_counts_per_file
-from linecraft.session import scratch_path, write_intermediate
+from linecraft.session import files_open_at_once, scratch_path, write_intermediate
 from linecraft.sources.tables import order_lines, product_lines, text_lines
 
 DAY_MICROS = 86_400_000_000
@@ -57,7 +57,8 @@ def order_table(spark: SparkSession, tables_dir: str, target: str | None = None)
     root = target or scratch_path(spark, "order-table")
     lines = split_order_lines(spark, tables_dir)
     lines = lines.withColumn("line", F.when(~F.col("readable"), F.col("line")))
-    lines.write.mode("overwrite").partitionBy("readable").parquet(root)
+    with files_open_at_once(spark, 2):
+        lines.write.mode("overwrite").partitionBy("readable").parquet(root)
     written = spark.read.schema(lines.schema).parquet(root).where("readable")
     return written.select("line_id", "order_no", "order_date", "pid", "quantity")
 

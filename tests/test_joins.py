@@ -7,6 +7,7 @@ import io
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linecraft.operators.joins import (
     MalformedInputError,
@@ -246,3 +247,17 @@ def test_quarantine_holds_every_unlabelled_line_once(spark, tmp_path):
         (1006, "", "short"),
         (1007, "1006,x,P1,1", "unmatched"),
     ]
+
+
+def test_quarantine_is_written_without_a_sort(spark, tmp_path, monkeypatch):
+    name, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, {}
+
+    def parquet(writer, path, *args, **kwargs):
+        seen[path] = spark.conf.get(name)
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before, target = spark.conf.get(name), str(tmp_path / "out")
+    orders = spark.createDataFrame([(1, "1,x,p1"), (2, "short")], "line_id long, line string")
+    lookup_join_with_quarantine(orders, product_df(spark, PRODUCTS), target)
+    assert (seen[target], spark.conf.get(name)) == ("2", before)
