@@ -205,7 +205,7 @@ def weigh_votes(
         true = sum(p * n for p, (_, n) in zip(chances, votes, strict=True))
         false = sum(n for _, n in votes) - true
         trust = []
-        for k in range(VOTES):
+        for k in range(len(votes[0][0])):
             seen = {v: [1.0, 1.0] for v in (-1, 0, 1)}
             # A labeler is taken to be right rather than wrong before any evidence.
             seen[-1][0] += 2
