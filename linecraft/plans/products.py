@@ -62,22 +62,49 @@ def one_typo_apart(names: DataFrame) -> DataFrame:
 
 def product_bundles(spark: SparkSession, tables_dir: str, min_orders: int = 10, min_size: int = 3) -> DataFrame:
     """``(pids, size, orders)``: sets of at least ``min_size`` products that ``min_orders``
-    orders or more contain together, their ids joined by commas in byte order.
+    orders or more contain together, their ids joined by commas in byte order."""
+    return frequent_sets(order_items(spark, tables_dir), min_orders, min_size).select(
+        F.array_join(F.array_sort("pids"), ",").alias("pids"), F.size("pids").alias("size"), "orders"
+    )
+
+
+def frequent_sets(items: DataFrame, min_orders: int, min_size: int) -> DataFrame:
+    """``(pids, orders)``: every set of at least ``min_size`` products that ``min_orders``
+    orders or more contain, from the distinct ``(order_no, pid)`` rows of ``items``.
 
-    Sets are found by parallel FP-growth: each task grows the sets that end in some of
-    the products, from the orders that contain them.
+    Sets grow by one product at a time. Two sets that differ only in their last product
+    make a larger one, and only frequent sets that meet in an order are put together. All
+    orders are counted in one shuffle for each size, so no task holds more than its share.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = order_items(spark, tables_dir).groupBy("order_no").agg(F.collect_list("pid").alias("items"))
-    # Smaller orders hold no such set, but FP-growth takes the limit as a share of all orders.
-    baskets = write_intermediate(baskets.where(F.size("items") >= min_size).select("items"), "baskets")
-    total = baskets.count()
-    if total < min_orders:
-        return spark.createDataFrame([], "pids string, size int, orders long")
-    found = FPGrowth(minSupport=(min_orders - 0.5) / total).fit(baskets).freqItemsets
-    pids = F.array_join(F.array_sort("items"), ",").alias("pids")
-    return found.where(F.size("items") >= min_size).select(pids, F.size("items").alias("size"), F.col("freq").alias("orders"))
+    known = _numbered(items.groupBy("pid").agg(F.count(F.lit(1)).alias("orders")), min_orders)
+    known = known.select("set", F.array("pid").alias("pids"), "orders")
+    held = items.join(known.select("set", F.col("pids")[0].alias("pid")), "pid").groupBy("order_no")
+    size, found = 1, known
+    while True:
+        # Each row holds the sets of one order that share all but their last product. Rows
+        # with fewer sets than this can't grow to a set of min_size.
+        least = max(2, min_size - size + 1)
+        siblings = held.agg(F.sort_array(F.collect_list("set")).alias("sets")).where(F.size("sets") >= least)
+        siblings = write_intermediate(siblings.select(F.monotonically_increasing_id().alias("row"), "sets"), "sibling-sets")
+        first = siblings.select("row", "sets", F.posexplode("sets").alias("at", "a"))
+        pairs = first.select("row", "a", F.explode(F.slice("sets", F.col("at") + 2, F.size("sets"))).alias("b"))
+        larger = _numbered(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")), min_orders)
+        if larger.isEmpty():
+            return found.where(F.size("pids") >= min_size).select("pids", "orders")
+        last = known.select(F.col("set").alias("b"), F.element_at("pids", -1).alias("last"))
+        pids = F.concat("pids", F.array("last")).alias("pids")
+        whole = larger.join(known.select(F.col("set").alias("a"), "pids"), "a").join(last, "b")
+        known = write_intermediate(whole.select("set", pids, "orders"), "frequent-sets")
+        found = found.union(known) if size >= min_size else known
+        size += 1
+        held = pairs.join(larger.select("a", "b", "set"), ["a", "b"]).groupBy("row", "a")
+
+
+def _numbered(counts: DataFrame, min_orders: int) -> DataFrame:
+    """The ``counts`` of ``min_orders`` or more with a number ``set``. Rare ones come first:
+    sets that begin with them are the fewest to grow."""
+    frequent = counts.where(F.col("orders") >= min_orders).orderBy("orders", *[c for c in counts.columns if c != "orders"])
+    return write_intermediate(frequent.withColumn("set", F.monotonically_increasing_id()), "numbered-sets")
 
 
 MISSPELT_PRODUCT_NAMES_SQL = f"""
