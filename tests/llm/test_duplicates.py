@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from linecraft.llm.components import connected_components
-from linecraft.llm.near_duplicates import Postings, near_duplicates
+from linecraft.llm.near_duplicates import Postings, near_duplicates, shingle_sets, text_shingles
 from linecraft.llm.repeated_passages import remove_repeated_passages
+from linecraft.llm.words import hash_words
 from tests.llm.rows import documents, words
 
 SCHEMA = "doc_id long, text string, chunk string, id int"
@@ -103,6 +106,25 @@ def test_long_words_of_two_letters_differ(spark):
     assert {tuple(r) for r in remove_repeated_passages(frame(spark, rows)).collect()} == expected_passages(rows)
 
 
+def test_shingles_take_little_more_memory_than_their_sets():
+    """8 MB of texts, with short, empty and null ones between, are read block by block."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(250)) for _ in range(4000)]
+    texts[7:7] = ["", None, "two Words"]
+    table = pa.chunked_array([texts[:1500], texts[1500:]], pa.string())
+    tracemalloc.start()
+    try:
+        token, owner = text_shingles(table, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60e6
+    words = hash_words(table, lower=True)
+    assert words.count.tolist() == [len((t or "").split()) for t in texts]
+    for found, wanted in zip((token, owner), shingle_sets(words, 5), strict=True):
+        assert np.array_equal(found, wanted)
+
+
 def test_partners_share_a_prefix_token():
     rng = random.Random(3)
     chain = [[i, i + 1] for i in range(20)]
