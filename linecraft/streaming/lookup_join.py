@@ -6,16 +6,15 @@ table, measured and,
 when small enough, broadcast to every micro-batch (a stream-static join; the
 stream is never shuffled for it).
 
-Each micro-batch writes matched lines to ``<output>/matched/batch_id=<n>``
-and short or unmatched lines to ``<output>/quarantine/batch_id=<n>``, both
-with overwrite. The file source logs the files of each batch in the
+Each micro-batch writes its lines in one pass to ``<output>/batch_id=<n>``, with
+overwrite: matched lines to ``outcome=matched`` there, short and unmatched ones to
+folders of their own. The file source logs the files of each batch in the
 checkpoint; after a stop the query resumes from there, and a replayed batch
-rewrites the same folders, so every order line appears exactly once.
+rewrites the same folder, so every order line appears exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,9 +22,11 @@ from pyspark.sql.types import StructType
 
 from linecraft.operators.joins import Lookup
 from linecraft.operators.records import key_field
+from linecraft.session import files_open_at_once
 from linecraft.streaming.word_count import ANY_AGE
 
 PRODUCT_ID_FIELD = 2
+LABELLED = "line_id long, pid string, name string, line string, outcome string"
 
 
 def label_batch(orders: DataFrame, lookup: Lookup) -> DataFrame:
@@ -42,25 +43,13 @@ def label_batch(orders: DataFrame, lookup: Lookup) -> DataFrame:
         .when(F.col("name").isNull(), "unmatched")
         .otherwise("matched")
     )
-    return joined.select("line_id", "pid", "name", "line", outcome.alias("outcome"))
+    return joined.select(F.col("line_id").cast("long"), "pid", "name", "line", outcome.alias("outcome"))
 
 
 def _write_batch(output_dir: str):
-    root = output_dir.rstrip("/")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            matched = batch.where(F.col("outcome") == "matched")
-            matched.select("line_id", "pid", "name", "line").write.mode("overwrite").parquet(
-                f"{root}/matched/batch_id={batch_id}"
-            )
-            rest = batch.where(F.col("outcome") != "matched")
-            rest.select("line_id", "line", F.col("outcome").alias("reason")).write.mode(
-                "overwrite"
-            ).parquet(f"{root}/quarantine/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        with files_open_at_once(batch.sparkSession, 3):
+            batch.write.mode("overwrite").partitionBy("outcome").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
@@ -105,13 +94,11 @@ def start_lookup_join_stream(
 
 def streamed_matched_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(line_id, pid, name, line)``: every matched order line written so far."""
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/matched").select(
-        "line_id", "pid", "name", "line"
-    )
+    written = spark.read.schema(LABELLED).parquet(output_dir)
+    return written.where(F.col("outcome") == "matched").select("line_id", "pid", "name", "line")
 
 
 def streamed_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(line_id, line, reason)``: every quarantined order line written so far."""
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/quarantine").select(
-        "line_id", "line", "reason"
-    )
+    written = spark.read.schema(LABELLED).parquet(output_dir)
+    return written.where(F.col("outcome") != "matched").select("line_id", "line", F.col("outcome").alias("reason"))

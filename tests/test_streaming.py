@@ -8,6 +8,7 @@ from collections import Counter
 
 from linecraft.operators.joins import load_lookup_table
 from linecraft.streaming.lookup_join import (
+    _write_batch,
     start_lookup_join_stream,
     streamed_matched_orders,
     streamed_quarantine,
@@ -73,6 +74,24 @@ def test_word_count_stream_survives_replay_and_restart(spark, tmp_path):
     assert dict(tuple(r) for r in again.collect()) == dict(expected)
 
 
+def test_lookup_join_stream_writes_a_batch_in_one_pass(spark, tmp_path):
+    rows = [(1, "p1", "apple", "1,x,p1,1", "matched"), (2, "p2", None, "1,x,p2,1", "unmatched"), (3, None, None, None, "short")]
+    batch = spark.createDataFrame(rows, "line_id long, pid string, name string, line string, outcome string")
+    context = spark.sparkContext
+    context.setJobGroup("one-pass", "write a batch")
+    try:
+        _write_batch(str(tmp_path))(batch, 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("one-pass")) == 1
+    _write_batch(str(tmp_path))(batch.where("false"), 1)
+    assert [tuple(r) for r in streamed_matched_orders(spark, str(tmp_path)).collect()] == [rows[0][:4]]
+    rest = sorted(tuple(r) for r in streamed_quarantine(spark, str(tmp_path)).collect())
+    assert rest == [(2, "1,x,p2,1", "unmatched"), (3, None, "short")]
+    _write_batch(str(tmp_path))(batch.where("line_id = 2"), 0)
+    assert streamed_matched_orders(spark, str(tmp_path)).collect() == []
+
+
 def test_lookup_join_stream_survives_replay_and_restart(spark, tmp_path):
     products = spark.createDataFrame(
         [(0, "cat/product.txt", "p1,apple"), (1, "cat/product.txt", "p2,pear"),
