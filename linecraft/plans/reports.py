bought_together: shuffle product pairs once, in bounded tasks

Symptom: bought_together spilled to disk: 1433 MB on 12.7 million order lines (6 cores, 2 GB heap).
Evidence: Tasks sorted whole orders on both sides of a shuffle and held all their pairs at once; two joins then shuffled and sorted every pair again to add the product counts.
Fix: The counts join the products of orders before these are paired. Orders go to a number of tasks that follows from the rows they will make, and one sort per task pairs them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1137 -> 975 s, shuffle 4.71 -> 4.55 GB, spill 0.49 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 5995 -> 4594 s, shuffle 28.16 -> 24.40 GB, spill 8.49 -> 1.81 GB, read 5.38 -> 5.41 GB, longest task 117 -> 130 s, peak JVM execution memory of a task 4799 -> 4094 MB; with hot keys, at 1 GB of input CPU 1082 -> 916 s, shuffle 4.71 -> 4.55 GB, spill 0.33 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -177,21 +177,29 @@ def order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_intermediate(items.join(known, "pid", "left_semi").distinct(), "order-items")
 
 
-def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, tables_dir: str, task_rows: int = 500_000) -> DataFrame:
     """``(pid_a, pid_b, orders, lift)``: pairs of products in one order, the number of such
-    orders, and how much more often they meet than by chance."""
+    orders, and how much more often they meet than by chance.
+
+    The counts behind the lift join the products of orders before these are paired, so that
+    pairs are shuffled only once. Orders are dealt to so many tasks that each makes about
+    ``task_rows`` rows, however many pairs an order has.
+    """
     items = order_items(spark, tables_dir)
-    baskets = items.groupBy("order_no").agg(F.array_sort(F.collect_list("pid")).alias("pids"))
-    first = baskets.select("pids", F.posexplode("pids").alias("at", "pid_a"))
-    pairs = first.select("pid_a", F.explode(F.slice("pids", F.col("at") + 2, F.size("pids"))).alias("pid_b"))
-    pairs = pairs.groupBy("pid_a", "pid_b").agg(F.count(F.lit(1)).alias("orders"))
-    each = items.groupBy("pid").count()
-    total = items.select(F.countDistinct("order_no")).first()[0]
-    return (
-        pairs.join(each.toDF("pid_a", "with_a"), "pid_a")
-        .join(each.toDF("pid_b", "with_b"), "pid_b")
-        .select("pid_a", "pid_b", "orders", (F.col("orders") * F.lit(float(total)) / (F.col("with_a") * F.col("with_b"))).alias("lift"))
-    )
+    size = F.col("count")
+    totals = items.groupBy("order_no").count().agg(F.count(size), F.sum(size * (size + 1) / 2))
+    order_count, rows = totals.first()
+    tasks = max(spark.sparkContext.defaultParallelism, int(rows or 0) // task_rows + 1)
+
+    # Stored, because a join with an aggregate cannot split the rows of a very common product.
+    each = write_intermediate(items.groupBy("pid").agg(F.count(F.lit(1)).alias("n")), "orders-by-product")
+    counted = items.join(each, "pid")
+    later = Window.partitionBy("order_no").orderBy("pid").rowsBetween(1, Window.unboundedFollowing)
+    others = F.collect_list(F.struct(F.col("pid").alias("pid_b"), F.col("n").alias("n_b"))).over(later)
+    paired = counted.repartition(tasks, "order_no").select(F.col("pid").alias("pid_a"), F.col("n").alias("n_a"), others.alias("others"))
+    pairs = paired.select("pid_a", "n_a", F.inline("others"))
+    pairs = pairs.groupBy("pid_a", "pid_b", (F.col("n_a") * F.col("n_b")).alias("n_ab")).agg(F.count(F.lit(1)).alias("orders"))
+    return pairs.select("pid_a", "pid_b", "orders", (F.col("orders") * F.lit(float(order_count)) / F.col("n_ab")).alias("lift"))
 
 
 def word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from linecraft.plans import lookup, mixed, orders, reports
+from tests.helpers import session_conf
 from tests.tables import write_tables
 
 ORDERS = ["1,20210301,p1,2", "1,20210301,p2,3\r", "2,20210302,p1,-1", "3,20210303,P1,4", "4,20210304, p2,1", "5,20210230,p9,1", "6", "", "7,20210305,p2,2.0"]
@@ -116,6 +117,22 @@ def test_bought_together(spark, tmp_path):
     assert rows(reports.products_bought_together(spark, folder)) == [("p1", "p2", 2, 1.5)]
 
 
+def test_bought_together_by_many_tasks(spark, tmp_path):
+    # Order n has the products 0 to n, the first of them twice; the rest are odd lines.
+    lines = [f"{n},x,p{i}" for n in range(7) for i in (0, *range(n + 1))]
+    folder = write_tables(tmp_path, [*lines, (None,), "", "8", ",x,p1", "8,x,", "8,x,q1"], [f"p{i},a" for i in range(7)])
+    expected = [(f"p{a}", f"p{b}", 7 - b, (7 - b) * 7.0 / ((7 - a) * (7 - b))) for a in range(7) for b in range(a + 1, 7)]
+    assert rows(reports.products_bought_together(spark, folder, task_rows=3)) == expected
+    assert rows(reports.products_bought_together(spark, write_tables(tmp_path))) == []
+
+
+def test_bought_together_shuffles_pairs_once(spark, tmp_path):
+    folder = write_tables(tmp_path, ["1,x,p1", "1,x,p2"], ["p1,a", "p2,b"])
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = reports.products_bought_together(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Generate")[0].count("Exchange") == 1
+
+
 def test_word_weights(spark, tmp_path):
     folder = write_tables(tmp_path, texts=[("a b a", "x"), ("a", "y"), ("   ", "z")])
     weights = {r[:4]: r[4] for r in rows(reports.word_weights(spark, folder))}
