@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.lines import field, split_fields, strip_cr
 from linecraft.plans.reports import DAY_MICROS, split_order_lines
 from linecraft.plans.sql_fragments import ORDER_FIELDS
+from linecraft.session import write_intermediate
 from linecraft.sources.tables import order_lines
 
 
@@ -86,20 +87,23 @@ def deliver_weeks(table: str, delivery: int, orders: DataFrame, weeks: DataFrame
     the largest number counts.
     """
     run = uuid.uuid4().hex
-    kept = orders.join(weeks.select("week").distinct(), "week", "left_semi").withColumn("run", F.lit(run))
+    weeks = write_intermediate(weeks.select("week").distinct(), "delivered-weeks")
+    kept = orders.join(weeks, "week", "left_semi").withColumn("run", F.lit(run))
     kept.write.mode("append").partitionBy("run", "week").parquet(f"{table.rstrip('/')}/rows")
-    listed = weeks.select("week", F.lit(delivery).cast("long").alias("delivery"), F.lit(run).alias("run")).distinct()
+    listed = weeks.select("week", F.lit(delivery).cast("long").alias("delivery"), F.lit(run).alias("run"))
     listed.write.mode("append").parquet(f"{table.rstrip('/')}/weeks")
 
 
 def delivered_orders(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of an order table kept by :func:`deliver_weeks`. Only the folders
-    of current weeks are read."""
+    of current weeks are read: their names, one for each week, are looked up first."""
     weeks = spark.read.parquet(f"{table.rstrip('/')}/weeks")
     current = weeks.groupBy("week").agg(F.max_by("run", F.struct("delivery", "run")).alias("run"))
     columns = "line_id long, order_no long, order_date date, pid string, quantity long, run string, week date"
     rows = spark.read.schema(columns).parquet(f"{table.rstrip('/')}/rows")
-    return rows.join(current, ["run", "week"]).select("line_id", "week", "order_no", "order_date", "pid", "quantity")
+    folder = F.concat_ws("/", "run", "week")
+    folders = [r[0] for r in current.select(folder).collect()]
+    return rows.where(folder.isin(folders)).select("line_id", "week", "order_no", "order_date", "pid", "quantity")
 
 
 LANDING_BURSTS_SQL = f"""
