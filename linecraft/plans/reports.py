bought_together: join product counts by hash, without a sort

Symptom: On 42 million order lines the join that adds each product's count to the products of orders spilled to disk.
Evidence: As a merge join it sorted 40.8 million rows in 9 tasks: 396 MB spilled when this join ran alone (6 cores, 2 GB heap).
Fix: The join holds the counts, one row for each product, and streams the products of orders past them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1137 -> 975 s, shuffle 4.71 -> 4.55 GB, spill 0.49 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 5995 -> 4594 s, shuffle 28.16 -> 24.40 GB, spill 8.49 -> 1.81 GB, read 5.38 -> 5.41 GB, longest task 117 -> 130 s, peak JVM execution memory of a task 4799 -> 4094 MB; with hot keys, at 1 GB of input CPU 1082 -> 916 s, shuffle 4.71 -> 4.55 GB, spill 0.33 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -193,7 +193,8 @@ def products_bought_together(spark: SparkSession, tables_dir: str, task_rows: in
 
     # Stored, because a join with an aggregate cannot split the rows of a very common product.
     each = write_intermediate(items.groupBy("pid").agg(F.count(F.lit(1)).alias("n")), "orders-by-product")
-    counted = items.join(each, "pid")
+    # Only the counts are held in memory, a few for each task; the products of orders need no sort.
+    counted = items.join(each.hint("shuffle_hash"), "pid")
     later = Window.partitionBy("order_no").orderBy("pid").rowsBetween(1, Window.unboundedFollowing)
     others = F.collect_list(F.struct(F.col("pid").alias("pid_b"), F.col("n").alias("n_b"))).over(later)
     paired = counted.repartition(tasks, "order_no").select(F.col("pid").alias("pid_a"), F.col("n").alias("n_a"), others.alias("others"))
